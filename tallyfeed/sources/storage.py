@@ -51,6 +51,11 @@ class HadoopFiles:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def is_file(self, path: str) -> bool:
+        fs = self._fs(path)
+        p = self._path(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 

@@ -41,10 +41,13 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> None:
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Check a DataFrame against the declaration of table ``name`` and keep
-    only its declared columns, in declared order."""
+    only its declared columns, in declared order. Columns whose names start
+    with an underscore (bookkeeping such as a stream's event time) are kept
+    after them."""
     declared = INPUTS[name]
     check_schema(df, declared, name)
-    return df.select(*[f.name for f in declared.fields])
+    extra = [c for c in df.columns if c.startswith("_")]
+    return df.select(*[f.name for f in declared.fields], *extra)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
