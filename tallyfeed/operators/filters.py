@@ -60,6 +60,15 @@ def period_bounds(
     return reduce(or_, terms)
 
 
+def day_in_range(year, month, day, start: dt.date, end: dt.date) -> Column:
+    """True exactly when the three parts form a real date within the range:
+    the (year, month) pairs of the range are listed and the day is bounded by
+    the month's own length (or the range ends), so month 13, day 0 and
+    February 30 fail. Literal comparisons only, so the test is cheap and
+    reaches the Parquet reader when the parts are stored columns."""
+    return period_bounds(start, end, year, month, day)
+
+
 def int_key_bounds(key: Column | str, start: dt.date, end: dt.date) -> Column:
     """Literal bounds on a numeric ``yyyyMMdd`` key."""
     return col(key).between(int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d")))

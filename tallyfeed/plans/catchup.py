@@ -22,6 +22,7 @@ leaves the others untouched.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,8 +171,11 @@ def summary_frame(spark: SparkSession, runs: list[FeedRun]) -> DataFrame:
 def catch_up_all(
     spark: SparkSession, tables: Tables, state: FeedState, run_date=DEFAULT_RUN_DATE, first_date=DEFAULT_FIRST_DATE
 ) -> list[FeedRun]:
-    """Run the four feeds one after another, each with its own bookmark."""
-    return [safe_catch_up(spark, tables, feed, state, run_date, first_date)[0] for feed in FEEDS]
+    """Run the four feeds side by side (one thread each submitting its own
+    Spark jobs), each with its own bookmark, files and history folder."""
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        futures = [pool.submit(safe_catch_up, spark, tables, feed, state, run_date, first_date) for feed in FEEDS]
+        return [f.result()[0] for f in futures]
 
 
 def dry_run_all(
@@ -185,10 +189,12 @@ def dry_run_all(
         .agg(F.max("last_date").alias("last_date"))
         .collect()
     }
-    return [
-        safe_catch_up(spark, tables, feed, None, run_date, first_date, bookmark=latest.get(feed))[0]
-        for feed in FEEDS
-    ]
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        futures = [
+            pool.submit(safe_catch_up, spark, tables, feed, None, run_date, first_date, bookmark=latest.get(feed))
+            for feed in FEEDS
+        ]
+        return [f.result()[0] for f in futures]
 
 
 def new_state(spark: SparkSession, tables: Tables, label: str) -> FeedState:

@@ -33,16 +33,14 @@ from tallyfeed.config import (
     as_date,
 )
 from tallyfeed.functions.columns import (
-    date_from_int_key,
     date_from_parts,
-    date_from_text_key,
     digital_txn_key,
     merchant_number,
     trim_spaces,
     wrapped_txn_key,
 )
 from tallyfeed.operators.filters import (
-    in_range,
+    day_in_range,
     int_key_bounds,
     period_bounds,
     text_key_bounds,
@@ -58,22 +56,16 @@ CARD_LABELS = {"debit_cnp": DEBIT_NOT_PRESENT, "credit_cnp": CREDIT_NOT_PRESENT}
 def digital_rows(digital_txn: DataFrame, start, end) -> DataFrame:
     """Digital rows that belong to a day of the range: business date parts and
     ingestion partition agree and form a real date in the range. No response
-    test. Adds ``txn_date`` and the trimmed ``channel``."""
+    test. Adds ``txn_date``."""
     start, end = as_date(start), as_date(end)
     d = conform(digital_txn, "digital_txn")
-    pruned = d.where(
-        period_bounds(start, end, "ingestion_year", "ingestion_month", "ingestion_day")
-        & period_bounds(start, end, "txn_year", "txn_month", "txn_day")
-    )
     same_day = (
         (F.col("txn_year") == F.col("ingestion_year"))
         & (F.col("txn_month") == F.col("ingestion_month"))
         & (F.col("txn_day") == F.col("ingestion_day"))
     )
-    dated = pruned.where(same_day).withColumn(
-        "txn_date", date_from_parts("txn_year", "txn_month", "txn_day")
-    )
-    return dated.where(in_range("txn_date", start, end))
+    kept = d.where(day_in_range("ingestion_year", "ingestion_month", "ingestion_day", start, end) & same_day)
+    return kept.withColumn("txn_date", date_from_parts("txn_year", "txn_month", "txn_day"))
 
 
 def digital_daily(digital_txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -95,16 +87,15 @@ def digital_daily(digital_txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END)
 def _movement_rows(df: DataFrame, start: dt.date, end: dt.date, accepted) -> DataFrame:
     """Movements whose business date is a real day of the range and whose
     load year and partition year both equal the business year."""
-    pruned = df.where(
-        period_bounds(start, end, "txn_year", "txn_month", "txn_day")
+    kept = df.where(
+        day_in_range("txn_year", "txn_month", "txn_day", start, end)
         & period_bounds(start, end, "year")
         & period_bounds(start, end, "ingestion_year")
         & accepted
+        & (F.col("ingestion_year") == F.col("txn_year"))
+        & (F.col("year") == F.col("txn_year"))
     )
-    tied = pruned.where(
-        (F.col("ingestion_year") == F.col("txn_year")) & (F.col("year") == F.col("txn_year"))
-    ).withColumn("txn_date", date_from_parts("txn_year", "txn_month", "txn_day"))
-    return tied.where(in_range("txn_date", start, end))
+    return kept.withColumn("txn_date", date_from_parts("txn_year", "txn_month", "txn_day"))
 
 
 def _tagged_counts(rows: DataFrame, tag: str) -> DataFrame:
@@ -156,21 +147,23 @@ def card_candidates(card_txn: DataFrame, feed: str, start, end) -> DataFrame:
     table = "debit_txn" if feed == "debit_cnp" else "credit_txn"
     t = conform(card_txn, table)
     if feed == "debit_cnp":
-        bounds, txn_date = int_key_bounds("date_key", start, end), date_from_int_key("date_key")
+        bounds, key = int_key_bounds("date_key", start, end), F.col("date_key").cast("long")
     else:
-        bounds, txn_date = text_key_bounds("date_key", start, end), date_from_text_key("date_key")
-    pruned = t.where(
+        bounds = text_key_bounds("date_key", start, end)
+        key = F.when(F.col("date_key").rlike(r"^[0-9]{8}$"), F.col("date_key").try_cast("long"))
+    y, m, dd = (key / 10000).cast("int"), ((key / 100).cast("long") % 100).cast("int"), (key % 100).cast("int")
+    kept = t.where(
         (F.col("txn_group") == PURCHASE_GROUP)
         & (F.col("environment") == CARD_LABELS[feed])
         & bounds
         & period_bounds(start, end, "year", "month")
+        & day_in_range(y, m, dd, start, end)
+        & (F.col("year") == y)
+        & (F.col("month") == m)
+    )
+    return kept.withColumn("txn_date", date_from_parts(y, m, dd)).withColumn(
+        "merchant_id", merchant_number("merchant_code")
     )
-    dated = pruned.withColumn("txn_date", txn_date)
-    return dated.where(
-        in_range("txn_date", start, end)
-        & (F.col("year") == F.year("txn_date"))
-        & (F.col("month") == F.month("txn_date"))
-    ).withColumn("merchant_id", merchant_number("merchant_code"))
 
 
 def snapshot_rows(merchant_snapshot: DataFrame, start, end) -> DataFrame:
@@ -179,16 +172,13 @@ def snapshot_rows(merchant_snapshot: DataFrame, start, end) -> DataFrame:
     ``merchant_id``; rows whose code is not a whole number are dropped."""
     start, end = as_date(start), as_date(end)
     s = conform(merchant_snapshot, "merchant_snapshot")
-    pruned = s.where(
-        period_bounds(start, end, "ingestion_year", "ingestion_month", "ingestion_day")
+    kept = s.where(
+        day_in_range("ingestion_year", "ingestion_month", "ingestion_day", start, end)
         & period_bounds(start, end, "year")
+        & (F.col("year") == F.col("ingestion_year"))
     )
-    dated = pruned.where(F.col("year") == F.col("ingestion_year")).withColumn(
-        "snap_date", date_from_parts("ingestion_year", "ingestion_month", "ingestion_day")
-    )
-    return dated.where(in_range("snap_date", start, end)).withColumn(
-        "merchant_id", merchant_number("merchant_code")
-    ).where(F.col("merchant_id").isNotNull())
+    dated = kept.withColumn("snap_date", date_from_parts("ingestion_year", "ingestion_month", "ingestion_day"))
+    return dated.withColumn("merchant_id", merchant_number("merchant_code")).where(F.col("merchant_id").isNotNull())
 
 
 def card_cnp_daily(

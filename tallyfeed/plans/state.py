@@ -1,9 +1,11 @@
 """Feed state: bookmarks, run history, and reports on them.
 
-Bookmarks are header CSV files, one per feed, under ``<state>/bookmarks``;
-moving a feed's bookmark overwrites that feed's file only (dynamic partition
-overwrite on a hex-encoded feed name, so any feed text round-trips exactly).
-The run history is an append-only Parquet table under ``<state>/run_history``.
+Bookmarks are header CSV files under ``<state>/bookmarks``, one folder per
+feed (named by the hex of the feed name, so any feed text round-trips
+exactly); moving a feed's bookmark rewrites that feed's folder only. The run
+history is an append-only Parquet table under ``<state>/run_history``, also
+one folder per feed. Feeds therefore never share a writer path and can run
+side by side.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyfeed.config import DEFAULT_RUN_DATE, FAILED, SUCCEEDED, UP_TO_DATE, as_date
 from tallyfeed.functions.columns import day_calendar
@@ -70,28 +73,33 @@ def summarize_run_history(history: DataFrame) -> DataFrame:
     )
 
 
+def _feed_folder(root: str, feed: str) -> str:
+    """A feed's own folder under ``root``, named by the hex of its UTF-8 text
+    so that any feed name (spaces, case, symbols) maps to a safe, distinct
+    folder and reads back exactly."""
+    return f"{root}/feed_hex={feed.encode('utf-8').hex().upper()}"
+
+
 class BookmarkStore:
-    """Per-feed bookmark files under ``<state_dir>/bookmarks``."""
+    """Per-feed bookmark files under ``<state_dir>/bookmarks``, one folder per
+    feed, so feeds running side by side never write to the same place."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.path = f"{state_dir.rstrip('/')}/bookmarks"
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def seed(self, bookmarks: DataFrame) -> None:
+        """Store existing bookmark rows as they are (all rows of each feed)."""
         (
-            rows.select("feed", "last_date", F.hex(F.encode("feed", "UTF-8")).alias("feed_hex"))
+            conform(bookmarks, "feed_bookmarks")
+            .withColumn("feed_hex", F.hex(F.encode("feed", "UTF-8")))
             .repartition("feed_hex")
             .write.options(**CSV_WRITE_OPTIONS)
-            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("feed_hex")
-            .mode(mode)
+            .mode("errorifexists")
             .csv(self.path)
         )
 
-    def seed(self, bookmarks: DataFrame) -> None:
-        """Store existing bookmark rows as they are (all rows of each feed)."""
-        self._write(conform(bookmarks, "feed_bookmarks"), "overwrite")
-
     def read(self) -> DataFrame:
         schema = "feed string, last_date date, feed_hex string"
         return (
@@ -106,36 +114,63 @@ class BookmarkStore:
         return row[0] if row else None
 
     def set(self, feed: str, day: dt.date | None) -> None:
-        """Replace all of a feed's bookmark rows with one date."""
-        self._write(self.spark.createDataFrame([(feed, day)], BOOKMARKS), "overwrite")
+        """Replace all of a feed's bookmark rows with one date (the write
+        replaces that feed's folder only)."""
+        (
+            self.spark.createDataFrame([(feed, day)], BOOKMARKS)
+            .coalesce(1)
+            .write.options(**CSV_WRITE_OPTIONS)
+            .mode("overwrite")
+            .csv(_feed_folder(self.path, feed))
+        )
 
 
 class RunHistory:
-    """Append-only run history under ``<state_dir>/run_history``."""
+    """Append-only run history under ``<state_dir>/run_history``, one folder
+    per feed so that feeds append side by side without sharing a writer."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.path = f"{state_dir.rstrip('/')}/run_history"
 
     def seed(self, history: DataFrame) -> None:
-        conform(history, "feed_run_history").write.mode("overwrite").parquet(self.path)
+        (
+            conform(history, "feed_run_history")
+            .withColumn("feed_hex", F.hex(F.encode("feed", "UTF-8")))
+            .write.partitionBy("feed_hex")
+            .mode("errorifexists")
+            .parquet(self.path)
+        )
 
     def append(self, records: DataFrame) -> None:
         """Add records matched by column name; columns they lack are NULL and
-        columns the history lacks are not added."""
+        columns the history lacks are not added. Each feed's records go to
+        its own folder."""
         aligned = records.select(
             *[
                 (F.col(f.name) if f.name in records.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                 for f in RUN_HISTORY.fields
             ]
         )
-        aligned.write.mode("append").parquet(self.path)
+        (
+            aligned.withColumn("feed_hex", F.hex(F.encode("feed", "UTF-8")))
+            .write.partitionBy("feed_hex")
+            .mode("append")
+            .parquet(self.path)
+        )
 
     def record(self, feed: str, run_date: dt.date, run_time: str, outcome: str) -> None:
-        self.append(self.spark.createDataFrame([(feed, run_date, run_time, outcome)], RUN_HISTORY))
+        """Append one run record to the feed's own folder."""
+        (
+            self.spark.createDataFrame([(feed, run_date, run_time, outcome)], RUN_HISTORY)
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(_feed_folder(self.path, feed))
+        )
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(RUN_HISTORY).parquet(self.path)
+        schema = T.StructType([*RUN_HISTORY.fields, T.StructField("feed_hex", T.StringType(), True)])
+        return self.spark.read.schema(schema).parquet(self.path).select(*RUN_HISTORY.fieldNames())
 
 
 def csv_state_roundtrip(spark: SparkSession, bookmarks: DataFrame, state_dir: str) -> DataFrame:
