@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tallyfeed.config import DEFAULT_RUN_DATE, FAILED, SUCCEEDED, UP_TO_DATE, as_date
 from tallyfeed.functions.columns import day_calendar
 from tallyfeed.schemas import BOOKMARKS, RUN_HISTORY
-from tallyfeed.sources.daily_csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from tallyfeed.sources.daily_csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, restore_empty_strings
 from tallyfeed.sources.storage import new_work_dir
 from tallyfeed.sources.tables import Tables, conform
 
@@ -102,11 +102,8 @@ class BookmarkStore:
 
     def read(self) -> DataFrame:
         schema = "feed string, last_date date, feed_hex string"
-        return (
-            self.spark.read.schema(schema)
-            .options(**CSV_READ_OPTIONS)
-            .csv(self.path)
-            .select("feed", "last_date")
+        return restore_empty_strings(
+            self.spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(self.path).select("feed", "last_date")
         )
 
     def latest(self, feed: str) -> dt.date | None:
