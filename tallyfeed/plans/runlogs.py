@@ -10,7 +10,7 @@ event), so parsing needs no shuffle and no file lands in a shared group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfeed.schemas import RUN_EVENTS
@@ -77,6 +77,67 @@ def summarize_runs(events: DataFrame) -> DataFrame:
     )
 
 
+DAY_WRITTEN = r"^writing (\d{4}-\d{2}-\d{2}) to (\S+)"
+DAY_REJECTED = r"^run stopped, error on day: (\d{4}-\d{2}-\d{2})"
+
+
+def run_log_outcomes(events: DataFrame) -> DataFrame:
+    """What each logged run did, read from its events: outcome
+    ('connection_error', 'up_to_date', 'failed', 'succeeded' or 'incomplete'
+    when the log stops before its closing line), the days it wrote, the day
+    that stopped it, and the seconds spent waiting for queries (from each
+    'running query' event to the next event)."""
+    by_file = Window.partitionBy("log_path").orderBy("seq")
+    timed = events.withColumn("_next_ts", F.lead("ts").over(by_file))
+    message = F.col("message")
+    written = F.to_date(F.regexp_extract(message, DAY_WRITTEN, 1))
+    rejected = F.to_date(F.regexp_extract(message, DAY_REJECTED, 1))
+    per_run = timed.groupBy("log_path", "feed").agg(
+        F.min("ts").alias("started_at"),
+        F.sort_array(F.collect_set(F.when(message.rlike(DAY_WRITTEN), written))).alias("published_days"),
+        F.max(F.when(message.rlike(DAY_REJECTED), rejected)).alias("rejected_day"),
+        F.sum(
+            F.when(message.startswith("running query for"), F.timestamp_diff("SECOND", F.col("ts"), F.col("_next_ts")))
+        ).alias("query_seconds"),
+        F.bool_or(message.startswith("error in database connection")).alias("_connection_error"),
+        F.bool_or(message.contains("already up to date")).alias("_up_to_date"),
+        F.bool_or((F.col("level") == "ERROR") & ~message.contains("already up to date")).alias("_error"),
+        F.bool_or(message.startswith("=== end")).alias("_ended"),
+    )
+    outcome = (
+        F.when(F.col("_connection_error"), "connection_error")
+        .when(F.col("_up_to_date"), "up_to_date")
+        .when(F.col("_error") | F.col("rejected_day").isNotNull(), "failed")
+        .when(F.col("_ended"), "succeeded")
+        .otherwise("incomplete")
+    )
+    return per_run.select(
+        "log_path",
+        "feed",
+        "started_at",
+        outcome.alias("outcome"),
+        "published_days",
+        "rejected_day",
+        F.coalesce("query_seconds", F.lit(0)).cast("long").alias("query_seconds"),
+    )
+
+
+def publication_lag(events: DataFrame) -> DataFrame:
+    """Per feed and business day found in the logs: when the day was first
+    written, how many times it was written, and how many days after the
+    business day the first write happened."""
+    written = events.where(F.col("message").rlike(DAY_WRITTEN)).select(
+        F.regexp_extract("message", DAY_WRITTEN, 2).alias("feed"),
+        F.to_date(F.regexp_extract("message", DAY_WRITTEN, 1)).alias("txn_date"),
+        "ts",
+    )
+    return (
+        written.groupBy("feed", "txn_date")
+        .agg(F.min("ts").alias("first_written_at"), F.count(F.lit(1)).alias("writes"))
+        .withColumn("lag_days", F.datediff(F.to_date("first_written_at"), F.col("txn_date")))
+    )
+
+
 class EventArchive:
     """Long-lived table of parsed run events, split by feed. Each log file is
     added once: events of files already in the archive are skipped."""
@@ -112,3 +173,11 @@ def run_archive_run_events(spark, tables_dir):
     archive = EventArchive(spark, new_work_dir(spark, "run-events") + "/run_events")
     archive.add(parse_run_logs(Tables(spark, tables_dir).run_logs))
     return archive.read()
+
+
+def run_run_log_outcomes(spark, tables_dir):
+    return run_log_outcomes(parse_run_logs(Tables(spark, tables_dir).run_logs))
+
+
+def run_publication_lag(spark, tables_dir):
+    return publication_lag(parse_run_logs(Tables(spark, tables_dir).run_logs))
