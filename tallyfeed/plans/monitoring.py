@@ -58,11 +58,17 @@ def volume_forecast_gate(
     min_history: int = 2,
     floor_ratio: float = 0.5,
 ) -> DataFrame:
+    """Each feed's daily volume checked against what its past days predict
+    (see :func:`forecast_gate`)."""
+    return forecast_gate(daily_volumes(spark, tables, start, end), weeks, min_history, floor_ratio)
+
+
+def forecast_gate(volumes: DataFrame, weeks: int = 4, min_history: int = 2, floor_ratio: float = 0.5) -> DataFrame:
     """Expected daily volume per feed learned from the same weekday of the
     previous ``weeks`` weeks (median, needing ``min_history`` past days), and
     a verdict: a day passes unless its total is below ``floor_ratio`` of the
-    expectation. Without enough history the day passes on volume."""
-    volumes = daily_volumes(spark, tables, start, end)
+    expectation. Without enough history the day passes on volume. Input:
+    one row per feed and calendar day (feed, txn_date, total)."""
     same_weekday = (
         Window.partitionBy("feed", F.dayofweek("txn_date")).orderBy("txn_date").rowsBetween(-weeks, -1)
     )
