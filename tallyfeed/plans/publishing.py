@@ -14,15 +14,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyfeed.config import DEFAULT_END, DEFAULT_RUN_DATE, DEFAULT_START, as_date
 from tallyfeed.plans.catchup import dry_run_all
 from tallyfeed.plans.feeds import digital_daily
-from tallyfeed.plans.merchants import merchant_history
+from tallyfeed.plans.merchants import extend_merchant_history, merchant_history
 from tallyfeed.plans.state import RunHistory
 from tallyfeed.schemas import CHANNEL_FEED, RUN_HISTORY
 from tallyfeed.sources.daily_csv import publish_daily_csv, read_daily_csv
-from tallyfeed.sources.storage import new_work_dir
+from tallyfeed.sources.storage import cut_lineage, new_work_dir
 from tallyfeed.sources.tables import Tables
 
 
@@ -77,10 +78,74 @@ def publish_digital_csv(spark: SparkSession, tables: Tables, root: str, start=DE
     return read_daily_csv(spark, root, "digital", CHANNEL_FEED)
 
 
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("merchant_number", T.LongType(), True),
+        T.StructField("merchant_name", T.StringType(), True),
+        T.StructField("valid_from", T.DateType(), True),
+        T.StructField("valid_to", T.DateType(), True),
+        T.StructField("is_current", T.BooleanType(), True),
+    ]
+)
+
+
+class MerchantHistoryTable:
+    """The merchant name history stored at ``path``, split by ``is_current``.
+
+    Closed intervals never change, so later snapshots only append newly
+    closed intervals and rewrite the (smaller) set of open ones. The open set
+    is written last and marks what is committed: an extension that stops
+    after appending closed intervals is repeated from the committed state
+    (closed intervals ending after the last committed day are set aside), and
+    appends nothing twice."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _part(self, current: bool) -> str:
+        return f"{self.path}/is_current={'true' if current else 'false'}"
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.path)
+
+    def create(self, merchant_snapshot: DataFrame) -> None:
+        built = merchant_history(merchant_snapshot)
+        built.write.mode("errorifexists").partitionBy("is_current").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The history; where an interval is stored both open and closed (an
+        extension in progress), the closed copy wins."""
+        stored = self._stored()
+        closed = stored.where(~F.col("is_current"))
+        open_ = stored.where(F.col("is_current")).join(
+            closed.select("merchant_number", "valid_from"), ["merchant_number", "valid_from"], "left_anti"
+        )
+        return closed.unionByName(open_).select(*HISTORY_SCHEMA.fieldNames())
+
+    def _committed(self) -> DataFrame:
+        stored = self._stored()
+        open_ = stored.where(F.col("is_current"))
+        last = open_.agg(F.max("valid_to")).first()[0] or stored.agg(F.max("valid_to")).first()[0]
+        closed = stored.where(~F.col("is_current") & (F.col("valid_to") <= F.lit(last)))
+        return closed.unionByName(open_).select(*HISTORY_SCHEMA.fieldNames())
+
+    def extend(self, new_snapshot: DataFrame) -> None:
+        """Merge snapshots taken after the last committed day into the table."""
+        extended = cut_lineage(extend_merchant_history(self._committed(), new_snapshot))
+        stored_closed = self._stored().where(~F.col("is_current")).select("merchant_number", "valid_from")
+        newly_closed = extended.where(~F.col("is_current")).join(
+            stored_closed, ["merchant_number", "valid_from"], "left_anti"
+        )
+        newly_closed.drop("is_current").write.mode("append").parquet(self._part(False))
+        extended.where(F.col("is_current")).drop("is_current").write.mode("overwrite").parquet(self._part(True))
+
+
 def store_merchant_history(spark: SparkSession, tables: Tables, path: str) -> DataFrame:
     """Build the merchant name history and store it as a table at ``path``."""
-    merchant_history(tables.merchant_snapshot).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    table = MerchantHistoryTable(spark, path)
+    table.create(tables.merchant_snapshot)
+    return table.read()
 
 
 def append_dry_run_records(

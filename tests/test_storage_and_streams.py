@@ -175,3 +175,36 @@ def test_top_merchants_two_step_ranking_is_exact(spark):
            .orderBy("rank").collect()]
     want = sorted(rows, key=lambda r: (-r[2], r[1]))[:10]
     assert got == [(i + 1, r[1]) for i, r in enumerate(want)]
+
+
+def test_stored_history_extends_by_merge_and_survives_a_stop(spark, scratch, sf001, monkeypatch):
+    from tallyfeed.plans.publishing import MerchantHistoryTable
+
+    snap = Tables(spark, sf001).merchant_snapshot
+    day = F.col("ingestion_year") * 10000 + F.col("ingestion_month") * 100 + F.col("ingestion_day")
+    table = MerchantHistoryTable(spark, os.path.join(scratch, "history"))
+    table.create(snap.where(day <= 20240110))
+    table.extend(snap.where((day > 20240110) & (day <= 20240201)))
+    table.extend(snap.where(day > 20240201))
+    full = rows_of(merchants.merchant_history(snap))
+    assert rows_of(table.read()) == full
+
+    stopped = MerchantHistoryTable(spark, os.path.join(scratch, "history-stopped"))
+    stopped.create(snap.where(day <= 20240201))
+    real_write = type(spark.range(1).write).parquet
+    calls = {"n": 0}
+
+    def stop_after_first(self, path, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped between the two writes")
+        return real_write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1).write), "parquet", stop_after_first)
+    try:
+        stopped.extend(snap.where(day > 20240201))
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    stopped.extend(snap.where(day > 20240201))
+    assert rows_of(stopped.read()) == full
