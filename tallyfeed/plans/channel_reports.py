@@ -14,7 +14,6 @@ from tallyfeed.config import DEFAULT_END, DEFAULT_START, KNOWN_CHANNELS, as_date
 from tallyfeed.functions.columns import (
     daily_output_path,
     date_from_parts,
-    digital_txn_key,
     trim_spaces,
 )
 from tallyfeed.operators.calendar import calendar
