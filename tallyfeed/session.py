@@ -25,6 +25,10 @@ SETTINGS = {
     # Day and timestamp arithmetic in UTC, so windows line up with dates.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Keep streaming aggregation state on local disk (RocksDB) rather than in
+    # executor memory, so open days of many keys do not crowd the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
