@@ -1,7 +1,9 @@
 """Reading the input tables with declared column types.
 
 A table is read from ``<tables_dir>/<name>.parquet`` (a file or a folder of
-Parquet files, possibly partitioned). The stored schema is compared with the
+Parquet files, possibly partitioned), or, when ``tables_dir`` is
+``catalog:<database>`` (or just ``catalog:``), from the session catalog as
+``<database>.<name>``. The stored schema is compared with the
 declaration in :mod:`tallyfeed.schemas`; a missing column or one of another
 type raises :class:`SchemaMismatch`, so the feed that reads it fails before
 any work is done. Only declared columns are selected, and Spark prunes the
@@ -50,8 +52,14 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields], *extra)
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared column types."""
+    if tables_dir.startswith(CATALOG_PREFIX):
+        database = tables_dir[len(CATALOG_PREFIX):].strip(".")
+        return conform(spark.table(f"{database}.{name}" if database else name), name)
     return conform(spark.read.parquet(table_path(tables_dir, name)), name)
 
 

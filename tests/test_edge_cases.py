@@ -137,3 +137,13 @@ def test_missing_column_is_reported(spark):
         "merchant_code", F.lit("1"))
     with pytest.raises(SchemaMismatch):
         feeds.debit_cnp_daily(wrong_type, wrong_type)
+
+
+def test_tables_from_the_catalog(spark, sf001):
+    from tallyfeed.sources.tables import Tables
+
+    spark.read.parquet(f"{sf001}/digital_txn.parquet").createOrReplaceTempView("digital_txn")
+    from_catalog = feeds.digital_daily(Tables(spark, "catalog:").digital_txn)
+    from_files = feeds.run_digital_daily(spark, sf001)
+    assert from_catalog.exceptAll(from_files).count() == 0 and from_files.exceptAll(from_catalog).count() == 0
+    spark.catalog.dropTempView("digital_txn")
