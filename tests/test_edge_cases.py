@@ -147,3 +147,20 @@ def test_tables_from_the_catalog(spark, sf001):
     from_files = feeds.run_digital_daily(spark, sf001)
     assert from_catalog.exceptAll(from_files).count() == 0 and from_files.exceptAll(from_catalog).count() == 0
     spark.catalog.dropTempView("digital_txn")
+
+
+def test_partitioned_table_is_pruned_to_the_range(spark, sf0001, scratch):
+    import os
+
+    from tallyfeed.sources.tables import Tables
+
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(f"{sf0001}/digital_txn.parquet").write.partitionBy(
+        "ingestion_year", "ingestion_month", "ingestion_day").parquet(os.path.join(folder, "digital_txn.parquet"))
+    first, last = dt.date(2024, 1, 8), dt.date(2024, 1, 10)
+    df = feeds.digital_daily(Tables(spark, folder).digital_txn, first, last)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "PartitionFilters: [" in scan and "ingestion_day" in scan.split("PartitionFilters: [")[1]
+    flat = feeds.digital_daily(Tables(spark, sf0001).digital_txn, first, last)
+    assert df.exceptAll(flat).count() == 0 and flat.exceptAll(df).count() == 0
