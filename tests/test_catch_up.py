@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from tests.helpers import rows_of
 from tallyfeed.plans import catchup, feeds
 from tallyfeed.plans.catchup import FeedState, catch_up_all, catch_up_feed, new_state
 from tallyfeed.sources.daily_csv import day_file

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from tests.helpers import rows_of
 from tallyfeed.plans import card_reports, channel_reports, feeds, merchants, runlogs
 from tallyfeed.plans.publishing import ResultsTable
 from tallyfeed.schemas import CHANNEL_FEED, INPUTS
