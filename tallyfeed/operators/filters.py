@@ -81,3 +81,15 @@ def text_key_bounds(key: Column | str, start: dt.date, end: dt.date) -> Column:
 
 def in_range(d: Column | str, start: dt.date, end: dt.date) -> Column:
     return col(d).between(F.lit(start), F.lit(end))
+
+
+def period_after(d: dt.date, year: Column | str, month: Column | str | None = None, day: Column | str | None = None) -> Column:
+    """Literal test that a (year[, month[, day]]) period starts after the
+    period holding ``d``; pushable to the Parquet reader."""
+    y = col(year)
+    if month is None:
+        return y > d.year
+    m = col(month)
+    if day is None:
+        return (y > d.year) | ((y == d.year) & (m > d.month))
+    return (y > d.year) | ((y == d.year) & (m > d.month)) | ((y == d.year) & (m == d.month) & (col(day) > d.day))

@@ -21,6 +21,7 @@ closed window are read) and stores them beside the streamed output.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -47,6 +48,9 @@ class DailyStream:
     ``prepare`` turns the raw stream (or, for :meth:`finish`, the same rows
     read in batch) into rows carrying ``EVENT_TS`` and the output columns;
     ``keys`` and ``aggs`` define the aggregate; ``columns`` orders the output.
+    ``loaded_after(d)`` is a test on stored columns that keeps rows of load
+    periods after the one holding day ``d``; it lets :meth:`finish` read only
+    the open tail of the input.
     """
 
     spark: SparkSession
@@ -57,6 +61,7 @@ class DailyStream:
     columns: list[str]
     root: str
     max_files_per_trigger: int | None = None
+    loaded_after: Callable[[dt.date], Column] | None = None
 
     @property
     def output_path(self) -> str:
@@ -97,6 +102,9 @@ class DailyStream:
         last_closed = streamed.agg(F.max(WINDOW_START)).first()[0] if streamed is not None else None
         rows = self.read_rows(False)
         if last_closed is not None:
+            closed_day = last_closed.date() if isinstance(last_closed, dt.datetime) else last_closed
+            if self.loaded_after is not None:
+                rows = rows.where(self.loaded_after(closed_day))
             rows = rows.where(F.col(EVENT_TS) > F.lit(last_closed))
         self._aggregate(rows, streaming=False).write.mode("overwrite").parquet(self.closing_path)
 

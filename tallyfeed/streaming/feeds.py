@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tallyfeed.config import AGENT_TAG, BRANCH_TAG, DEFAULT_END, DEFAULT_START, as_date
 from tallyfeed.functions.columns import date_from_parts, digital_txn_key, trim_spaces, wrapped_txn_key
-from tallyfeed.operators.filters import in_range
+from tallyfeed.operators.filters import in_range, period_after
 from tallyfeed.operators.skew import salted_inner_join
 from tallyfeed.plans.feeds import card_candidates, digital_rows, snapshot_rows
 from tallyfeed.schemas import CARD_FEED, CHANNEL_FEED, INPUTS
@@ -76,6 +76,7 @@ def digital_stream(
         spark, rows, prepare, ["txn_date", "channel", "txn_key"],
         [F.count(F.lit(1)).alias("txn_count")],
         ["txn_date", "channel", "txn_key", "txn_count"], root, max_files,
+        lambda d: period_after(d, "ingestion_year", "ingestion_month", "ingestion_day"),
     )
 
 
@@ -129,6 +130,7 @@ def physical_stream(
         spark, rows, prepare, ["source", "txn_date", "channel", "txn_key"],
         [F.count(F.lit(1)).alias("txn_count")],
         ["source", "txn_date", "channel", "txn_key", "txn_count"], root, max_files,
+        lambda d: period_after(d, "ingestion_year"),
     )
 
 
@@ -172,6 +174,7 @@ def card_stream(
             F.sum("weighted_amount").cast("decimal(28,2)").alias("total_amount"),
         ],
         ["txn_date", "merchant_name", "txn_count", "total_amount"], root, max_files,
+        lambda d: period_after(d, "year", "month"),
     )
 
 
@@ -195,6 +198,7 @@ def late_arrivals_stream(spark: SparkSession, digital_path: str, root: str, max_
         spark, rows, prepare, ["ingestion_date"],
         [F.count(F.lit(1)).alias("late_rows"), F.min("txn_date").alias("oldest_txn_date")],
         ["ingestion_date", "late_rows", "oldest_txn_date"], root, max_files,
+        lambda d: period_after(d, "ingestion_year", "ingestion_month", "ingestion_day"),
     )
 
 
