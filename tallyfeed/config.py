@@ -11,9 +11,6 @@ FEEDS = ("digital", "physical", "debit_cnp", "credit_cnp")
 # the channel check when any result cell equals one of these exactly.
 KNOWN_CHANNELS = ("APP", "SVP", "SVE", "SUC", "CB", "ALM")
 
-# Feeds that are checked only for being non-empty (no channel check).
-CARD_FEEDS = ("debit_cnp", "credit_cnp")
-
 # Channel tags of the physical feed: branch tellers and banking agents.
 BRANCH_TAG = "SUC"
 AGENT_TAG = "CB"

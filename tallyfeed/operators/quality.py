@@ -13,15 +13,9 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfeed.config import CARD_FEEDS
 from tallyfeed.functions.columns import is_known_channel
 
 
-def checks_channels(feed: str) -> bool:
-    """Whether a feed's days must carry a known channel to pass."""
-    return feed not in CARD_FEEDS
-
-
 def day_stats(result: DataFrame, check_channels: bool) -> DataFrame:
     """Per day: ``row_count`` and ``has_known_channel`` of a feed result."""
     if check_channels:

@@ -38,10 +38,10 @@ from tallyfeed.config import (
     as_date,
 )
 from tallyfeed.operators.calendar import calendar
-from tallyfeed.operators.quality import checks_channels, day_verdicts
-from tallyfeed.plans.feeds import feed_query
+from tallyfeed.operators.quality import day_verdicts
+from tallyfeed.plans.feeds import feed_query, feed_spec
 from tallyfeed.plans.state import BookmarkStore, RunHistory
-from tallyfeed.schemas import RUN_SUMMARY, feed_schema
+from tallyfeed.schemas import RUN_SUMMARY
 from tallyfeed.sources.daily_csv import publish_daily_csv, read_daily_csv
 from tallyfeed.sources.storage import cut_lineage, new_work_dir
 from tallyfeed.sources.tables import Tables
@@ -90,7 +90,7 @@ def plan_days(
     """Published days (before the first failing day) and the first failing
     day, from verdicts over the calendar ``first..last``. Only this summary
     (one row) reaches the driver."""
-    verdicts = day_verdicts(calendar(spark, first, last), result, checks_channels(feed))
+    verdicts = day_verdicts(calendar(spark, first, last), result, feed_spec(feed).check_channels)
     summary = verdicts.agg(
         F.min(F.when(~F.col("passed"), F.col("txn_date"))).alias("rejected"),
         F.sort_array(F.collect_list("txn_date")).alias("days"),
@@ -143,7 +143,7 @@ def catch_up_feed(
             if written != published:
                 raise RuntimeError(f"{feed}: wrote {written}, expected {published}")
             state.bookmarks.set(feed, new_bookmark)
-            rows = read_daily_csv(spark, state.output_dir, feed, feed_schema(feed), published)
+            rows = read_daily_csv(spark, state.output_dir, feed, feed_spec(feed).schema, published)
         state.history.record(feed, run_date, run_time, outcome)
     return run, rows
 
@@ -169,12 +169,13 @@ def summary_frame(spark: SparkSession, runs: list[FeedRun]) -> DataFrame:
 
 
 def catch_up_all(
-    spark: SparkSession, tables: Tables, state: FeedState, run_date=DEFAULT_RUN_DATE, first_date=DEFAULT_FIRST_DATE
+    spark: SparkSession, tables: Tables, state: FeedState, run_date=DEFAULT_RUN_DATE, first_date=DEFAULT_FIRST_DATE,
+    feeds: tuple[str, ...] = FEEDS,
 ) -> list[FeedRun]:
-    """Run the four feeds side by side (one thread each submitting its own
-    Spark jobs), each with its own bookmark, files and history folder."""
-    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
-        futures = [pool.submit(safe_catch_up, spark, tables, feed, state, run_date, first_date) for feed in FEEDS]
+    """Run the feeds side by side (one thread each submitting its own Spark
+    jobs), each with its own bookmark, files and history folder."""
+    with ThreadPoolExecutor(max_workers=max(1, len(feeds))) as pool:
+        futures = [pool.submit(safe_catch_up, spark, tables, feed, state, run_date, first_date) for feed in feeds]
         return [f.result()[0] for f in futures]
 
 
@@ -237,7 +238,7 @@ def backfill_in_batches(
 
 
 def _published_rows(spark, state: FeedState, feed: str, days: list[dt.date]) -> DataFrame:
-    return read_daily_csv(spark, state.output_dir, feed, feed_schema(feed), days)
+    return read_daily_csv(spark, state.output_dir, feed, feed_spec(feed).schema, days)
 
 
 def run_catch_up(spark, tables_dir, feed: str, run_date=DEFAULT_RUN_DATE, first_date=DEFAULT_FIRST_DATE):

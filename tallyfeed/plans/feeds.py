@@ -18,9 +18,12 @@ credit_cnp   register snapshot, counted and summed by merchant name
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyfeed.config import (
     AGENT_TAG,
@@ -45,6 +48,7 @@ from tallyfeed.operators.filters import (
     period_bounds,
     text_key_bounds,
 )
+from tallyfeed.schemas import CARD_FEED, CHANNEL_FEED
 from tallyfeed.sources.tables import Tables, conform
 
 CARD_LABELS = {"debit_cnp": DEBIT_NOT_PRESENT, "credit_cnp": CREDIT_NOT_PRESENT}
@@ -223,17 +227,64 @@ def credit_cnp_daily(credit_txn, merchant_snapshot, start=DEFAULT_START, end=DEF
 # ---------------------------------------------------------------- by name
 
 
+@dataclass(frozen=True)
+class FeedSpec:
+    """What the publishing jobs need to know about a feed: how to compute it
+    over a date range, the schema of its published files, and whether a day
+    must carry a known channel code to pass (otherwise: any row passes)."""
+
+    name: str
+    query: Callable[[Tables, dt.date, dt.date], DataFrame]
+    schema: T.StructType
+    check_channels: bool = True
+
+
+FEED_SPECS: dict[str, FeedSpec] = {
+    "digital": FeedSpec("digital", lambda t, s, e: digital_daily(t.digital_txn, s, e), CHANNEL_FEED),
+    "physical": FeedSpec(
+        "physical", lambda t, s, e: physical_daily(t.branch_txn_a, t.branch_txn_b, t.agent_txn, s, e), CHANNEL_FEED
+    ),
+    "debit_cnp": FeedSpec(
+        "debit_cnp", lambda t, s, e: debit_cnp_daily(t.debit_txn, t.merchant_snapshot, s, e), CARD_FEED, False
+    ),
+    "credit_cnp": FeedSpec(
+        "credit_cnp", lambda t, s, e: credit_cnp_daily(t.credit_txn, t.merchant_snapshot, s, e), CARD_FEED, False
+    ),
+}
+
+
+def register_feed(spec: FeedSpec) -> FeedSpec:
+    """Make a feed known to the publishing jobs under ``spec.name``."""
+    FEED_SPECS[spec.name] = spec
+    return spec
+
+
+def sql_feed(
+    name: str, statement: str, tables: list[str], schema: T.StructType, check_channels: bool = True
+) -> FeedSpec:
+    """A feed defined by a SQL statement over a date range.
+
+    The statement refers to its input tables as ``{table}`` and to the range
+    as the named parameters ``:start`` and ``:end`` (dates); it must return a
+    ``txn_date`` column and the columns of ``schema``. Spark binds the
+    parameters and plans the statement like any DataFrame query."""
+
+    def query(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+        frames = {table: t.read(table) for table in tables}
+        return t.spark.sql(statement, args={"start": start, "end": end}, **frames)
+
+    return FeedSpec(name, query, schema, check_channels)
+
+
+def feed_spec(feed: str) -> FeedSpec:
+    if feed not in FEED_SPECS:
+        raise ValueError(f"unknown feed {feed!r}")
+    return FEED_SPECS[feed]
+
+
 def feed_query(tables: Tables, feed: str, start, end) -> DataFrame:
     """A feed's result over a range, reading the tables it needs."""
-    if feed == "digital":
-        return digital_daily(tables.digital_txn, start, end)
-    if feed == "physical":
-        return physical_daily(tables.branch_txn_a, tables.branch_txn_b, tables.agent_txn, start, end)
-    if feed == "debit_cnp":
-        return debit_cnp_daily(tables.debit_txn, tables.merchant_snapshot, start, end)
-    if feed == "credit_cnp":
-        return credit_cnp_daily(tables.credit_txn, tables.merchant_snapshot, start, end)
-    raise ValueError(f"unknown feed {feed!r}")
+    return feed_spec(feed).query(tables, as_date(start), as_date(end))
 
 
 # ---------------------------------------------------------------- jobs on a folder

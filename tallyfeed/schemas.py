@@ -121,7 +121,3 @@ RUN_SUMMARY = _struct(
     ("last_date", DATE),
 )
 
-
-def feed_schema(feed: str) -> T.StructType:
-    """Output schema of a feed by name."""
-    return CARD_FEED if feed in ("debit_cnp", "credit_cnp") else CHANNEL_FEED

@@ -56,11 +56,14 @@ CATALOG_PREFIX = "catalog:"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared column types."""
+    """Read one input table, checked against its declared column types when
+    it has a declaration (other tables are read as stored)."""
     if tables_dir.startswith(CATALOG_PREFIX):
         database = tables_dir[len(CATALOG_PREFIX):].strip(".")
-        return conform(spark.table(f"{database}.{name}" if database else name), name)
-    return conform(spark.read.parquet(table_path(tables_dir, name)), name)
+        df = spark.table(f"{database}.{name}" if database else name)
+    else:
+        df = spark.read.parquet(table_path(tables_dir, name))
+    return conform(df, name) if name in INPUTS else df
 
 
 class Tables:

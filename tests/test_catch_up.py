@@ -141,3 +141,28 @@ def test_dry_run_matches_real_run_and_writes_nothing(spark, tables):
     state = new_state(spark, tables, "t-all")
     real = {r.feed: r.as_row() for r in catch_up_all(spark, tables, state, RUN)}
     assert dry == real
+
+
+def test_a_sql_defined_feed_publishes_like_the_built_in_ones(spark, tables):
+    from tallyfeed.plans.feeds import FEED_SPECS, register_feed, sql_feed
+    from tallyfeed.schemas import CHANNEL_FEED
+
+    statement = """
+        SELECT make_date(txn_year, txn_month, txn_day) AS txn_date, 'CB' AS channel,
+               concat('CB', CAST(txn_code AS STRING), 'CB') AS txn_key, count(1) AS txn_count
+        FROM {agent_txn}
+        WHERE status = 1 AND ingestion_year = txn_year AND year = txn_year
+          AND try_to_date(format_string('%04d-%02d-%02d', txn_year, txn_month, txn_day), 'yyyy-MM-dd')
+              BETWEEN :start AND :end
+        GROUP BY 1, 2, 3
+    """
+    register_feed(sql_feed("agent_sql", statement, ["agent_txn"], CHANNEL_FEED))
+    try:
+        state = new_state(spark, tables, "t-sql-feed")
+        state.bookmarks.set("agent_sql", dt.date(2024, 2, 20))
+        run, rows = catch_up_feed(spark, tables, "agent_sql", state, RUN)
+        assert run.published_days and run.published_days[0] == dt.date(2024, 2, 21)
+        want = feeds.agent_daily(tables.agent_txn, dt.date(2024, 2, 21), run.published_days[-1])
+        assert rows_of(rows) == rows_of(want)
+    finally:
+        FEED_SPECS.pop("agent_sql", None)
