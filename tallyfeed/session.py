@@ -25,6 +25,9 @@ SETTINGS = {
     # Day and timestamp arithmetic in UTC, so windows line up with dates.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Remove checkpoint files of materialised results once they are no longer
+    # referenced, so a long-lived session does not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep streaming aggregation state on local disk (RocksDB) rather than in
     # executor memory, so open days of many keys do not crowd the heap.
     "spark.sql.streaming.stateStore.providerClass":
