@@ -59,3 +59,57 @@ def test_digital_daily_equals_brute_force(spark, raw):
     df = spark.createDataFrame(table, INPUTS["digital_txn"])
     got = Counter({(r.txn_date, r.channel, r.txn_key): r.txn_count for r in feeds.digital_daily(df, START, END).collect()})
     assert got == brute_force(raw)
+
+
+codes = st.sampled_from(["12", "0012", "13", "x1", "", "-5", "99999999999999999999", None])
+purchases = st.lists(
+    st.tuples(
+        st.sampled_from([20240115, 20240116, 20240230, 2024011, None]),
+        codes,
+        st.sampled_from(["1.00", "2.50", None]),
+        st.sampled_from(["COMPRA", "compra", "RETIRO"]),
+        st.sampled_from(["No Presente", "No presente", "Presente"]),
+        st.sampled_from([(2024, 1), (2024, 2)]),
+    ),
+    max_size=30,
+)
+register = st.lists(
+    st.tuples(codes, st.sampled_from(["Shop A", "Shop B", "shop a", None]), st.sampled_from([15, 16])),
+    max_size=8,
+)
+
+
+def number(code):
+    if code is None:
+        return None
+    body = code[1:] if code.startswith("-") else code
+    if not body.isdigit():
+        return None
+    value = int(code)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(buys=purchases, snap=register)
+def test_debit_feed_equals_brute_force(spark, buys, snap):
+    from decimal import Decimal
+
+    debit = spark.createDataFrame(
+        [(i, k, c, Decimal(a) if a else None, g, e, y, m) for i, (k, c, a, g, e, (y, m)) in enumerate(buys)],
+        INPUTS["debit_txn"],
+    )
+    reg = spark.createDataFrame([(c or "", n, 2024, 1, d, 2024) for c, n, d in snap], INPUTS["merchant_snapshot"])
+    got = {(r.txn_date, r.merchant_name): (r.txn_count, r.total_amount)
+           for r in feeds.debit_cnp_daily(debit, reg, dt.date(2024, 1, 1), dt.date(2024, 2, 29)).collect()}
+    want = {}
+    for key, code, amount, group, env, (y, m) in buys:
+        day = real_date(key // 10000, key // 100 % 100, key % 100) if key else None
+        if group != "COMPRA" or env != "No Presente" or day is None or (y, m) != (day.year, day.month):
+            continue
+        for reg_code, name, reg_day in snap:
+            if dt.date(2024, 1, reg_day) == day and number(code) is not None and number(code) == number(reg_code or ""):
+                n, total = want.get((day, name), (0, None))
+                if amount is not None:
+                    total = (total or Decimal("0")) + Decimal(amount)
+                want[(day, name)] = (n + 1, total)
+    assert got == want
