@@ -16,6 +16,7 @@ from tallyfeed.operators.calendar import calendar
 from tallyfeed.operators.filters import in_range, int_key_bounds, period_bounds
 from tallyfeed.operators.quality import day_verdicts, publishable
 from tallyfeed.operators.skew import salted_inner_join
+from tallyfeed.plans.merchants import merchant_history
 from tallyfeed.plans.feeds import (
     card_candidates,
     credit_cnp_daily,
@@ -261,6 +262,37 @@ def merchant_code_quality(debit_txn, credit_txn, merchant_snapshot) -> DataFrame
     return classed.groupBy("table_name", "code_class").agg(F.sum("row_count").alias("row_count"))
 
 
+def named_by_history(purchases: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each (day, merchant) purchase row the name whose history interval
+    covers that day. The join is on the merchant number, then the day must lie
+    within [valid_from, valid_to]; a merchant has one row per name change, so
+    the join stays small per key. Days without any snapshot lie inside the
+    interval around them, so they keep their name."""
+    intervals = history.select(
+        F.col("merchant_number").alias("merchant_id"), "merchant_name", "valid_from", "valid_to"
+    )
+    joined = purchases.join(intervals, "merchant_id", "inner")
+    return joined.where(F.col("txn_date").between(F.col("valid_from"), F.col("valid_to")))
+
+
+def debit_cnp_named_by_history(debit_txn, merchant_snapshot, start=DEFAULT_START, end=DEFAULT_END):
+    """Debit card-not-present purchases per day and merchant name, naming each
+    merchant by its register name history rather than by that day's snapshot,
+    so days without a snapshot keep their purchases. Merchants outside every
+    interval (unknown, or not yet or no longer listed) are dropped."""
+    purchases = (
+        card_candidates(debit_txn, "debit_cnp", start, end)
+        .where(F.col("merchant_id").isNotNull())
+        .groupBy("txn_date", "merchant_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum"))
+    )
+    named = named_by_history(purchases, merchant_history(merchant_snapshot))
+    return named.groupBy("txn_date", "merchant_name").agg(
+        F.sum("n").alias("txn_count"),
+        F.sum("amount_sum").cast("decimal(28,2)").alias("total_amount"),
+    )
+
+
 def publishable_prefix(spark: SparkSession, debit_txn, merchant_snapshot, start=DEFAULT_START, end=DEFAULT_END):
     """Days of the debit feed before the first day without rows."""
     verdicts = day_verdicts(
@@ -319,3 +351,8 @@ def run_merchant_code_quality(spark, tables_dir):
 def run_publishable_prefix(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END):
     t = Tables(spark, tables_dir)
     return publishable_prefix(spark, t.debit_txn, t.merchant_snapshot, start, end)
+
+
+def run_debit_cnp_named_by_history(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END):
+    t = Tables(spark, tables_dir)
+    return debit_cnp_named_by_history(t.debit_txn, t.merchant_snapshot, start, end)
