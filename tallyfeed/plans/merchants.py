@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyfeed.config import DEFAULT_END, DEFAULT_START
 from tallyfeed.functions.columns import date_from_parts, merchant_number
 from tallyfeed.operators.calendar import calendar
+from tallyfeed.operators.filters import period_after
 from tallyfeed.sources.tables import Tables, conform
 
 
@@ -171,7 +172,11 @@ def extend_merchant_history(history: DataFrame, new_snapshot: DataFrame) -> Data
     all snapshots."""
     spark = history.sparkSession
     last_old = history.agg(F.max("valid_to")).first()[0]
-    new_rows = register_rows(new_snapshot).where(F.col("snap_date") > F.lit(last_old))
+    new_rows = register_rows(
+        conform(new_snapshot, "merchant_snapshot").where(
+            period_after(last_old, "ingestion_year", "ingestion_month", "ingestion_day")
+        )
+    ).where(F.col("snap_date") > F.lit(last_old))
     new_days = new_rows.select("snap_date").distinct()
     order = Window.orderBy("snap_date")
     days = (
