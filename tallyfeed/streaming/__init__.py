@@ -1,0 +1 @@
+"""The feeds as resumable Structured Streaming jobs."""
