@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfeed.config import DEFAULT_END, DEFAULT_START, FEEDS
+from tallyfeed.config import DEFAULT_END, DEFAULT_START, FEEDS, as_date
 from tallyfeed.functions.columns import date_from_parts
 from tallyfeed.operators.calendar import calendar
+from tallyfeed.operators.filters import day_in_range
 from tallyfeed.plans.channel_reports import invalid_dates
 from tallyfeed.plans.feeds import feed_query
 from tallyfeed.sources.storage import new_work_dir
@@ -98,10 +99,11 @@ def late_share_forecast(
     after the day, the lag by which ``target`` of its rows had arrived, and
     forecasts of both from the previous ``lookback_days`` days (mean share,
     greatest lag), i.e. how long to wait before a day is complete enough."""
-    d = conform(digital_txn, "digital_txn").where(F.col("response_code") == 0)
-    d = d.withColumn("txn_date", date_from_parts("txn_year", "txn_month", "txn_day")).where(
-        F.col("txn_date").between(F.lit(start), F.lit(end))
+    start, end = as_date(start), as_date(end)
+    d = conform(digital_txn, "digital_txn").where(
+        (F.col("response_code") == 0) & day_in_range("txn_year", "txn_month", "txn_day", start, end)
     )
+    d = d.withColumn("txn_date", date_from_parts("txn_year", "txn_month", "txn_day"))
     lag = F.datediff(date_from_parts("ingestion_year", "ingestion_month", "ingestion_day"), F.col("txn_date"))
     by_lag = d.groupBy("txn_date", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("n"))
     w_day = Window.partitionBy("txn_date")
