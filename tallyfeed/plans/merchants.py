@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfeed.config import DEFAULT_END, DEFAULT_START
+from tallyfeed.config import DEFAULT_END, DEFAULT_START, as_date
 from tallyfeed.functions.columns import date_from_parts, merchant_number
 from tallyfeed.operators.calendar import calendar
-from tallyfeed.operators.filters import period_after
+from tallyfeed.operators.filters import day_in_range, period_after
 from tallyfeed.sources.tables import Tables, conform
 
 
@@ -59,7 +59,9 @@ def snapshot_days(merchant_snapshot: DataFrame) -> DataFrame:
 def snapshot_coverage(spark: SparkSession, merchant_snapshot: DataFrame, start=DEFAULT_START, end=DEFAULT_END):
     """For every calendar day of the range: how many register rows its
     snapshot holds and how many distinct merchant numbers (0 if none)."""
-    s = conform(merchant_snapshot, "merchant_snapshot")
+    s = conform(merchant_snapshot, "merchant_snapshot").where(
+        day_in_range("ingestion_year", "ingestion_month", "ingestion_day", as_date(start), as_date(end))
+    )
     rows = (
         s.withColumn("snap_date", date_from_parts("ingestion_year", "ingestion_month", "ingestion_day"))
         .where(F.col("year") == F.col("ingestion_year"))
