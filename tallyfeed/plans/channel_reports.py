@@ -17,6 +17,7 @@ from tallyfeed.functions.columns import (
     trim_spaces,
 )
 from tallyfeed.operators.calendar import calendar
+from tallyfeed.operators.dated_sql import dated_sql
 from tallyfeed.operators.filters import in_range, period_bounds
 from tallyfeed.operators.quality import day_verdicts
 from tallyfeed.plans.feeds import digital_daily, digital_rows, physical_daily
@@ -226,11 +227,7 @@ def digital_one_day(spark: SparkSession, digital_txn: DataFrame, year: str, mont
     The statement is parameterised SQL; the parts are bound as named
     parameters, never pasted into the text. A month written '1' rather than
     '01' names no day and gives no rows."""
-    return spark.sql(
-        DIGITAL_ONE_DAY_STATEMENT,
-        args={"year": year, "month": month, "day": day},
-        digital_txn=conform(digital_txn, "digital_txn"),
-    )
+    return dated_sql(spark, DIGITAL_ONE_DAY_STATEMENT, year, month, day, digital_txn=conform(digital_txn, "digital_txn"))
 
 
 # The digital feed for one day given as 'yyyy', 'MM' and 'dd' text. The day is

@@ -164,3 +164,13 @@ def test_partitioned_table_is_pruned_to_the_range(spark, sf0001, scratch):
     assert "PartitionFilters: [" in scan and "ingestion_day" in scan.split("PartitionFilters: [")[1]
     flat = feeds.digital_daily(Tables(spark, sf0001).digital_txn, first, last)
     assert df.exceptAll(flat).count() == 0 and flat.exceptAll(df).count() == 0
+
+
+def test_one_day_query_needs_zero_padded_real_days(spark, sf001):
+    from tallyfeed.plans import channel_reports
+
+    assert channel_reports.run_digital_one_day(spark, sf001, "2024", "1", "15").count() == 0
+    assert channel_reports.run_digital_one_day(spark, sf001, "2024", "02", "30").count() == 0
+    one = channel_reports.run_digital_one_day(spark, sf001, "2024", "01", "15")
+    ranged = feeds.run_digital_daily(spark, sf001, D, D)
+    assert one.count() > 0 and one.exceptAll(ranged).count() == 0 and ranged.exceptAll(one).count() == 0
