@@ -21,6 +21,7 @@ from tallyfeed.schemas import CARD_FEED, CHANNEL_FEED, INPUTS
 from tallyfeed.sources.storage import HadoopFiles, new_work_dir
 from tallyfeed.sources.tables import Tables, conform, table_path
 from tallyfeed.streaming.daily import EVENT_TS, DailyStream, period_start_ts
+from tallyfeed.streaming.verdicts import DayVerdictStream
 
 LATE_ARRIVALS = T.StructType(
     [
@@ -245,3 +246,15 @@ def run_stream_credit_cnp_daily(spark, tables_dir):
 def run_stream_late_arrivals(spark, tables_dir):
     root = new_work_dir(spark, "stream-late")
     return _run_to_end(late_arrivals_stream(spark, table_path(tables_dir, "digital_txn"), root), LATE_ARRIVALS)
+
+
+def run_stream_quality_gate(spark, tables_dir):
+    """Verdicts of the digital stream's days, judged as each day closes."""
+    root = new_work_dir(spark, "stream-verdicts")
+    stream = digital_stream(spark, table_path(tables_dir, "digital_txn"), root + "/feed")
+    judge = DayVerdictStream(spark, stream, root + "/verdicts")
+    stream.run()
+    judge.run()
+    stream.finish()
+    judge.finish()
+    return judge.result()

@@ -208,3 +208,26 @@ def test_stored_history_extends_by_merge_and_survives_a_stop(spark, scratch, sf0
     monkeypatch.undo()
     stopped.extend(snap.where(day > 20240201))
     assert rows_of(stopped.read()) == full
+
+
+def test_verdict_stream_judges_each_closed_day_once(spark, scratch, sf001):
+    from tallyfeed.plans import channel_reports
+    from tallyfeed.streaming.verdicts import DayVerdictStream
+
+    source = os.path.join(scratch, "digital_in")
+    digital = spark.read.parquet(os.path.join(sf001, "digital_txn.parquet"))
+    ingestion = F.make_date("ingestion_year", "ingestion_month", "ingestion_day")
+    bounds = [dt.date(2023, 11, 1), dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 4, 1)]
+    root = os.path.join(scratch, "stream")
+    for lo, hi in zip(bounds, bounds[1:]):
+        digital.where((ingestion >= F.lit(lo)) & (ingestion < F.lit(hi))).coalesce(1).write.mode("append").parquet(source)
+        stream = digital_stream(spark, source, os.path.join(root, "feed"), max_files=1)
+        judge = DayVerdictStream(spark, stream, os.path.join(root, "verdicts"))
+        stream.run()
+        judge.run()
+    stream.finish()
+    judge.finish()
+    got = judge.result()
+    assert got.groupBy("txn_date").count().where("count > 1").count() == 0
+    want = channel_reports.quality_gate(spark, digital).where("row_count > 0")
+    assert rows_of(got) == rows_of(want)
