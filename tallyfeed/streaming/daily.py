@@ -13,6 +13,11 @@ Output goes to a Parquet file sink with its own checkpoint, in append mode:
 each closed group is written exactly once, and a restart resumes from the
 checkpoint without repeating or losing a day.
 
+Rows must arrive in load order across micro-batches: a row whose load
+period has already closed is dropped by the watermark, as Structured
+Streaming does for late data. Re-running the batch feed over those days (for
+example with a catch-up rewind) is the correction path.
+
 A stream cannot know that its input has ended, so the last open periods stay
 in state. For a bounded input read to the end, :meth:`DailyStream.finish`
 computes those periods in batch from the same rows (only rows after the last
