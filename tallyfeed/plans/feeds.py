@@ -193,23 +193,28 @@ def card_cnp_daily(
 
     The join is an inner equi-join on (day, merchant number), so unknown
     merchants and days without snapshot drop out, and a merchant listed twice
-    counts each purchase twice. To keep a hot merchant from landing in one
-    join task, purchases are first aggregated to one row per day and merchant
-    (count, sum); each register row then meets at most one purchase row, and
-    summing those per name is exact."""
+    counts each purchase twice. Either side may hold many copies of one key
+    (a hot merchant's purchases, or a register row repeated many times), so
+    both are aggregated before the join, map-side first: purchases to one row
+    per day and merchant (count, sum), the register to one row per day,
+    merchant and name (copies). The join then multiplies, which is exact."""
     purchases = (
         card_candidates(card_txn, feed, start, end)
         .where(F.col("merchant_id").isNotNull())
         .groupBy("txn_date", "merchant_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum"))
     )
-    register = snapshot_rows(merchant_snapshot, start, end).select(
-        F.col("snap_date").alias("txn_date"), "merchant_id", "merchant_name"
+    register = (
+        snapshot_rows(merchant_snapshot, start, end)
+        .groupBy(F.col("snap_date").alias("txn_date"), "merchant_id", "merchant_name")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     matched = purchases.join(register, ["txn_date", "merchant_id"], "inner")
     return matched.groupBy("txn_date", "merchant_name").agg(
-        F.sum("n").alias("txn_count"),
-        F.sum("amount_sum").cast("decimal(28,2)").alias("total_amount"),
+        F.sum(F.col("n") * F.col("copies")).alias("txn_count"),
+        F.sum(F.col("amount_sum") * F.col("copies").cast("decimal(18,0)"))
+        .cast("decimal(28,2)")
+        .alias("total_amount"),
     )
 
 
