@@ -151,11 +151,24 @@ class EventArchive:
             return self.spark.createDataFrame([], RUN_EVENTS)
         return self.spark.read.schema(RUN_EVENTS).parquet(self.path).select(*RUN_EVENTS.fieldNames())
 
+    def _archived_paths(self) -> DataFrame:
+        return self.read().select("log_path").distinct()
+
     def add(self, events: DataFrame) -> None:
-        archived = self.read().select("log_path").distinct()
-        new = events.join(archived, "log_path", "left_anti")
+        """Append parsed events of log files not archived yet."""
+        new = events.join(self._archived_paths(), "log_path", "left_anti")
         new.select(*RUN_EVENTS.fieldNames()).write.mode("append").partitionBy("feed").parquet(self.path)
 
+    def add_logs(self, run_logs: DataFrame) -> None:
+        """Parse and append the log files not archived yet. Files are matched
+        against the archive before parsing, one row per file, so no single
+        large file concentrates a join in one task, and old files are not
+        parsed again."""
+        new_files = conform(run_logs, "run_logs").join(self._archived_paths(), "log_path", "left_anti")
+        parse_run_logs(new_files).select(*RUN_EVENTS.fieldNames()).write.mode("append").partitionBy("feed").parquet(
+            self.path
+        )
+
 
 # ---------------------------------------------------------------- jobs on a folder
 
@@ -171,7 +184,7 @@ def run_run_metrics(spark, tables_dir):
 def run_archive_run_events(spark, tables_dir):
     """Archive every log file's events into a new archive and return it."""
     archive = EventArchive(spark, new_work_dir(spark, "run-events") + "/run_events")
-    archive.add(parse_run_logs(Tables(spark, tables_dir).run_logs))
+    archive.add_logs(Tables(spark, tables_dir).run_logs)
     return archive.read()
 
 

@@ -91,7 +91,8 @@ def test_archive_adds_each_file_once(spark, scratch, sf001):
     archive = runlogs.EventArchive(spark, os.path.join(scratch, "archive"))
     first_half = logs.where(F.col("log_path") < "logs/m")
     archive.add(runlogs.parse_run_logs(first_half))
-    archive.add(runlogs.parse_run_logs(logs))
+    archive.add_logs(logs)
+    archive.add_logs(logs)
     archive.add(runlogs.parse_run_logs(logs))
     assert rows_of(archive.read()) == rows_of(runlogs.parse_run_logs(logs))
 
