@@ -70,3 +70,25 @@ def test_run_metrics_use_line_times(spark):
 def test_publication_lag(spark):
     lag = runlogs.publication_lag(runlogs.parse_run_logs(logs(spark))).collect()
     assert [(r.feed, r.txn_date, r.writes, r.lag_days) for r in lag] == [("digital", dt.date(2024, 1, 29), 1, 2)]
+
+
+def test_log_files_read_from_storage_parse_like_the_table(spark, scratch):
+    import os
+
+    from tallyfeed.sources.logs import read_log_files
+
+    files = {
+        "logs/digital/2024-01-31 10-01-00.txt": STOPPED,
+        "logs/physical/2024-02-01 10-02-00.txt": UP_TO_DATE,
+        "logs/debit_cnp/2024-02-02 10-02-00.txt": CUT_SHORT,
+    }
+    for rel, text in files.items():
+        path = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write(text)
+    read = read_log_files(spark, scratch)
+    assert sorted((r.log_path, r.content) for r in read.collect()) == sorted(files.items())
+    from_files = sorted(tuple(r) for r in runlogs.parse_run_logs(read).collect())
+    from_table = sorted(tuple(r) for r in runlogs.parse_run_logs(logs(spark).where("content <> ''")).collect())
+    assert from_files == from_table
