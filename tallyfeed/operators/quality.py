@@ -29,24 +29,27 @@ def day_stats(result: DataFrame, check_channels: bool) -> DataFrame:
     )
 
 
-def day_verdicts(days: DataFrame, result: DataFrame, check_channels: bool) -> DataFrame:
+def day_verdicts(days: DataFrame, result: DataFrame, check_channels: bool, min_rows: int = 1) -> DataFrame:
     """A verdict for every calendar day in ``days`` (column ``txn_date``):
     row_count, has_known_channel, passed and reason ('empty',
-    'no_known_channel' or NULL when passed). Result size alone never fails a
-    day."""
+    'no_known_channel', 'too_few_rows' or NULL when passed). With the default
+    ``min_rows`` of 1, result size alone never fails a day."""
     stats = day_stats(result, check_channels)
     joined = days.join(stats, "txn_date", "left")
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
     known = F.coalesce(F.col("has_known_channel"), F.lit(False))
     if not check_channels:
         known = rows > 0
-    passed = (rows > 0) & known
+    passed = (rows > 0) & known & (rows >= min_rows)
     return joined.select(
         *[c for c in days.columns],
         rows.alias("row_count"),
         known.alias("has_known_channel"),
         passed.alias("passed"),
-        F.when(rows == 0, "empty").when(~known, "no_known_channel").alias("reason"),
+        F.when(rows == 0, "empty")
+        .when(~known, "no_known_channel")
+        .when(rows < min_rows, "too_few_rows")
+        .alias("reason"),
     )
 
 

@@ -90,7 +90,8 @@ def plan_days(
     """Published days (before the first failing day) and the first failing
     day, from verdicts over the calendar ``first..last``. Only this summary
     (one row) reaches the driver."""
-    verdicts = day_verdicts(calendar(spark, first, last), result, feed_spec(feed).check_channels)
+    spec = feed_spec(feed)
+    verdicts = day_verdicts(calendar(spark, first, last), result, spec.check_channels, spec.min_rows)
     summary = verdicts.agg(
         F.min(F.when(~F.col("passed"), F.col("txn_date"))).alias("rejected"),
         F.sort_array(F.collect_list("txn_date")).alias("days"),

@@ -235,13 +235,15 @@ def credit_cnp_daily(credit_txn, merchant_snapshot, start=DEFAULT_START, end=DEF
 @dataclass(frozen=True)
 class FeedSpec:
     """What the publishing jobs need to know about a feed: how to compute it
-    over a date range, the schema of its published files, and whether a day
-    must carry a known channel code to pass (otherwise: any row passes)."""
+    over a date range, the schema of its published files, whether a day must
+    carry a known channel code to pass (otherwise: any row passes), and the
+    fewest result rows a day needs (1: any non-empty day)."""
 
     name: str
     query: Callable[[Tables, dt.date, dt.date], DataFrame]
     schema: T.StructType
     check_channels: bool = True
+    min_rows: int = 1
 
 
 FEED_SPECS: dict[str, FeedSpec] = {
@@ -265,7 +267,7 @@ def register_feed(spec: FeedSpec) -> FeedSpec:
 
 
 def sql_feed(
-    name: str, statement: str, tables: list[str], schema: T.StructType, check_channels: bool = True
+    name: str, statement: str, tables: list[str], schema: T.StructType, check_channels: bool = True, min_rows: int = 1
 ) -> FeedSpec:
     """A feed defined by a SQL statement over a date range.
 
@@ -278,7 +280,7 @@ def sql_feed(
         frames = {table: t.read(table) for table in tables}
         return t.spark.sql(statement, args={"start": start, "end": end}, **frames)
 
-    return FeedSpec(name, query, schema, check_channels)
+    return FeedSpec(name, query, schema, check_channels, min_rows)
 
 
 def feed_spec(feed: str) -> FeedSpec:

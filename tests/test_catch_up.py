@@ -166,3 +166,20 @@ def test_a_sql_defined_feed_publishes_like_the_built_in_ones(spark, tables):
         assert rows_of(rows) == rows_of(want)
     finally:
         FEED_SPECS.pop("agent_sql", None)
+
+
+def test_a_row_floor_rejects_thin_days(spark, tables):
+    import dataclasses
+
+    from tallyfeed.plans.feeds import FEED_SPECS, register_feed
+
+    strict = dataclasses.replace(FEED_SPECS["credit_cnp"], name="credit_strict", min_rows=10**9)
+    register_feed(strict)
+    try:
+        state = new_state(spark, tables, "t-floor")
+        state.bookmarks.set("credit_strict", dt.date(2024, 2, 20))
+        run, rows = catch_up_feed(spark, tables, "credit_strict", state, RUN)
+        assert run.outcome == "failed" and run.rejected_day == dt.date(2024, 2, 21) and rows is None
+        assert state.bookmarks.latest("credit_strict") == dt.date(2024, 2, 20)
+    finally:
+        FEED_SPECS.pop("credit_strict", None)
