@@ -15,7 +15,7 @@ from tallyfeed.functions.columns import date_from_int_key, merchant_number, mont
 from tallyfeed.operators.calendar import calendar
 from tallyfeed.operators.filters import in_range, int_key_bounds, period_bounds
 from tallyfeed.operators.quality import day_verdicts, publishable
-from tallyfeed.operators.skew import salted_inner_join
+from tallyfeed.operators.skew import hot_key_salted_join
 from tallyfeed.plans.merchants import merchant_history
 from tallyfeed.plans.feeds import (
     card_candidates,
@@ -181,9 +181,10 @@ def approx_amount_quantiles(
     per merchant name, each (purchase, register row) match contributing once.
 
     Purchases stay row by row (each amount counts), so the join to the
-    register is salted by the transaction's own columns; the register side is
-    one row per (day, merchant, name) with its number of copies, and each
-    purchase is repeated only that many times. ``percentile_approx`` then
+    register spreads hot (day, merchant) keys over salt values by the
+    transaction's own columns; the register side is one row per (day,
+    merchant, name) with its number of copies, and each purchase is repeated
+    only that many times. ``percentile_approx`` then
     aggregates partially on the map side, so a hot merchant name is merged
     from per-task sketches."""
     purchases = (
@@ -196,7 +197,7 @@ def approx_amount_quantiles(
         .groupBy(F.col("snap_date").alias("txn_date"), "merchant_id", "merchant_name")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    matched = salted_inner_join(purchases, register, ["txn_date", "merchant_id"], salt_of=["txn_id", "amount"])
+    matched = hot_key_salted_join(purchases, register, ["txn_date", "merchant_id"], salt_of=["txn_id", "amount"])
     each_match = matched.select(
         "merchant_name",
         F.explode(F.array_repeat(F.col("amount").cast("double"), F.col("copies").cast("int"))).alias("amount"),

@@ -174,3 +174,17 @@ def test_one_day_query_needs_zero_padded_real_days(spark, sf001):
     one = channel_reports.run_digital_one_day(spark, sf001, "2024", "01", "15")
     ranged = feeds.run_digital_daily(spark, sf001, D, D)
     assert one.count() > 0 and one.exceptAll(ranged).count() == 0 and ranged.exceptAll(one).count() == 0
+
+
+def test_hot_key_salted_join_is_exact_with_one_dominant_key(spark):
+    from tallyfeed.operators.skew import hot_key_salted_join, salted_inner_join
+
+    # made-up rows: key 777 holds most of the many side, the rest are spread out
+    many = spark.range(20000).select(
+        F.when(F.col("id") % 3 != 0, F.lit(777)).otherwise(F.col("id") % 50).alias("k"), F.col("id").alias("v")
+    )
+    few = spark.createDataFrame([(777, "hot"), (777, "hot-copy"), (1, "a"), (2, "b"), (999, "none")], "k long, name string")
+    plain = many.join(few, "k")
+    for joined in (hot_key_salted_join(many, few, ["k"], ["v"], buckets=4), salted_inner_join(many, few, ["k"], ["v"], 4)):
+        assert joined.count() == plain.count()
+        assert joined.exceptAll(plain).count() == 0 and plain.exceptAll(joined).count() == 0
