@@ -33,3 +33,24 @@ def test_dry_run_then_run_then_rerun(sf0001, scratch):
     again = run_cli(*base, "--feed", "digital")
     rerun = json.loads(again.stdout.splitlines()[0])
     assert rerun["published_days"] == [] and rerun["last_date"] == done["digital"]["last_date"]
+
+
+def test_streams_run_under_the_session_settings(sf0001, scratch):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys\n"
+        "from tallyfeed.session import build_session\n"
+        "from tallyfeed.streaming.feeds import digital_stream\n"
+        "from tallyfeed.plans.feeds import digital_daily\n"
+        "from tallyfeed.schemas import CHANNEL_FEED\n"
+        "spark = build_session(shuffle_partitions=8, checkpoint_dir=sys.argv[2] + '/ckpt', master='local[2]')\n"
+        "s = digital_stream(spark, sys.argv[1] + '/digital_txn.parquet', sys.argv[2] + '/stream')\n"
+        "s.run(); s.finish()\n"
+        "got, want = s.result(CHANNEL_FEED), digital_daily(spark.read.parquet(sys.argv[1] + '/digital_txn.parquet'))\n"
+        "print(got.exceptAll(want).count() + want.exceptAll(got).count())\n"
+    )
+    out = subprocess.run(
+        [sys.executable, "-c", script, sf0001, scratch],
+        capture_output=True, text=True, env=dict(os.environ, PYTHONPATH=repo), timeout=600,
+    )
+    assert out.stdout.strip().splitlines()[-1] == "0", out.stderr[-2000:]
