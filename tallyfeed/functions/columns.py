@@ -7,8 +7,6 @@ non-numeric codes become NULL, which matches no day and no merchant.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,15 +89,6 @@ def daily_output_path(feed: str, d: Column | str) -> Column:
     )
 
 
-def lit_date(d: dt.date) -> Column:
-    return F.lit(d).cast("date")
-
-
-def days_between(start: Column | str, end: Column | str) -> Column:
-    """Whole days from start to end (negative when end is earlier)."""
-    return F.datediff(col(end), col(start))
-
-
 def day_calendar(start: Column | str, end: Column | str) -> Column:
     """Array of every day from start to end inclusive; empty when start is
     after end (``sequence`` alone would count backwards)."""
@@ -110,6 +99,6 @@ def day_calendar(start: Column | str, end: Column | str) -> Column:
 
 
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds between two timestamps, rounded half to even."""
-    micros = F.unix_micros(col(end).cast("timestamp")) - F.unix_micros(col(start).cast("timestamp"))
-    return F.bround(micros / F.lit(1_000_000), 0).cast("long")
+    """Whole seconds from one timestamp to another (wall-clock timestamps
+    without zone compare directly, so no time-zone shift enters)."""
+    return F.timestamp_diff("SECOND", col(start), col(end)).cast("long")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfeed.functions.columns import elapsed_seconds
 from tallyfeed.schemas import RUN_EVENTS
 from tallyfeed.sources.storage import HadoopFiles, new_work_dir
 from tallyfeed.sources.tables import Tables, conform
@@ -70,7 +71,7 @@ def summarize_runs(events: DataFrame) -> DataFrame:
         "feed",
         "started_at",
         "ended_at",
-        F.timestamp_diff("SECOND", F.col("started_at"), F.col("ended_at")).cast("long").alias("duration_seconds"),
+        elapsed_seconds("started_at", "ended_at").alias("duration_seconds"),
         "events",
         "errors",
         "warnings",
