@@ -188,3 +188,39 @@ def test_hot_key_salted_join_is_exact_with_one_dominant_key(spark):
     for joined in (hot_key_salted_join(many, few, ["k"], ["v"], buckets=4), salted_inner_join(many, few, ["k"], ["v"], 4)):
         assert joined.count() == plain.count()
         assert joined.exceptAll(plain).count() == 0 and plain.exceptAll(joined).count() == 0
+
+
+def test_merchant_numbers_follow_one_rule(spark):
+    from tallyfeed.functions.columns import merchant_number
+
+    # made-up codes covering signs, spaces, padding and 64-bit limits
+    codes = ["12", "0012", "-5", "-0", "+12", " 12", "12 ", "", "x1", "12A45", "0000-77", "N/A",
+             "9223372036854775807", "9223372036854775808", "-9223372036854775808", "00000000000000000012",
+             "99999999999999999999", None]
+
+    def expected(code):
+        if code is None:
+            return None
+        body = code[1:] if code.startswith("-") else code
+        if not body.isdigit():
+            return None
+        value = int(code)
+        return value if -(2**63) <= value < 2**63 else None
+
+    df = spark.createDataFrame([(c,) for c in codes], "code string")
+    got = {r.code: r.n for r in df.select("code", merchant_number("code").alias("n")).collect()}
+    assert got == {c: expected(c) for c in codes}
+
+
+def test_merchant_code_classes(spark):
+    from tallyfeed.plans import card_reports
+
+    register = spark.createDataFrame([("0012", "Shop", 2024, 1, 15, 2024)], INPUTS["merchant_snapshot"])
+    rows = [(i, 20240115, code, Decimal("1.00"), "PAGO", "Presente", 2024, 1)
+            for i, code in enumerate(["12", "000000000012", "13", "x1", "", None, "99999999999999999999"])]
+    debit = spark.createDataFrame(rows, INPUTS["debit_txn"])
+    credit = spark.createDataFrame([], INPUTS["credit_txn"])
+    got = {(r.table_name, r.code_class): r.row_count
+           for r in card_reports.merchant_code_quality(debit, credit, register).collect()}
+    assert got == {("debit_txn", "known"): 2, ("debit_txn", "unknown"): 1,
+                   ("debit_txn", "not_integer"): 3, ("debit_txn", "null"): 1}
