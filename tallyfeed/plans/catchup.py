@@ -29,8 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfeed.config import (
+    DEFAULT_END,
     DEFAULT_FIRST_DATE,
     DEFAULT_RUN_DATE,
+    DEFAULT_START,
     FAILED,
     FEEDS,
     SUCCEEDED,
@@ -199,6 +201,21 @@ def dry_run_all(
         return [f.result()[0] for f in futures]
 
 
+def feed_day_verdicts(
+    spark: SparkSession, tables: Tables, start, end, feeds: tuple[str, ...] = FEEDS
+) -> DataFrame:
+    """The day check of each feed for every calendar day of the range, as a
+    catch-up run applies it: row count, known channel, passed and reason."""
+    parts = None
+    for feed in feeds:
+        spec = feed_spec(feed)
+        verdicts = day_verdicts(
+            calendar(spark, start, end), feed_query(tables, feed, start, end), spec.check_channels, spec.min_rows
+        ).select(F.lit(feed).alias("feed"), "*")
+        parts = verdicts if parts is None else parts.unionByName(verdicts)
+    return parts
+
+
 def new_state(spark: SparkSession, tables: Tables, label: str) -> FeedState:
     """A fresh state folder seeded with the stored bookmarks and run history."""
     state = FeedState(spark, new_work_dir(spark, label))
@@ -298,3 +315,7 @@ def run_backfill_in_batches(spark, tables_dir, feed: str = "digital", run_date=D
     rounds = backfill_in_batches(spark, tables, state, feed, run_date, max_days)
     days = [d for r in rounds for d in r.published_days]
     return _published_rows(spark, state, feed, days)
+
+
+def run_feed_day_verdicts(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return feed_day_verdicts(spark, Tables(spark, tables_dir), start, end)
