@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfeed.sources.tables import read_table
@@ -160,6 +160,19 @@ def item_blocks(items: DataFrame, id_col: str, text_col: str, most_chars: int =
         yield block
 
 
+def _leaks_column(text: Column, items: list[tuple[int, str]]) -> Column:
+    """The leaks of ``items`` in a text, as a list."""
+
+    @F.pandas_udf("array<struct<item_id:long,similarity:double,first_word:int>>")
+    def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = ItemIndex(items)
+        names = ("item_id", "similarity", "first_word")
+        for texts in batches:
+            yield pd.Series([[dict(zip(names, x)) for x in index.leaks(t)] for t in texts], dtype="object")
+
+    return of_batches(text)
+
+
 def benchmark_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -181,29 +194,14 @@ def benchmark_leaks(
     spark = docs.sparkSession
     result = spark.createDataFrame([], f"{id_col} {id_type.simpleString()}, item_id long, similarity double, first_word int")
     for block in item_blocks(items, item_id_col, item_text_col, most_chars):
-
-        @F.pandas_udf("array<struct<item_id:long,similarity:double,first_word:int>>")
-        def found(batches: Iterator[pd.Series], block=block) -> Iterator[pd.Series]:
-            index = ItemIndex(block)
-            names = ("item_id", "similarity", "first_word")
-            for texts in batches:
-                yield pd.Series([[dict(zip(names, x)) for x in index.leaks(t)] for t in texts], dtype="object")
-
-        result = result.unionByName(docs.select(id_col, F.inline(found(F.col(text_col)))))
+        result = result.unionByName(docs.select(id_col, F.inline(_leaks_column(F.col(text_col), block))))
     return result
 
 
 def drop_leaked(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no passage of any item."""
     for block in item_blocks(items, item_id_col, item_text_col):
-
-        @F.pandas_udf("boolean")
-        def clean(batches: Iterator[pd.Series], block=block) -> Iterator[pd.Series]:
-            index = ItemIndex(block)
-            for texts in batches:
-                yield pd.Series([not index.leaks(t) for t in texts], dtype="bool")
-
-        docs = docs.where(clean(docs[text_col]))
+        docs = docs.where(F.size(_leaks_column(docs[text_col], block)) == 0)
     return docs
 
 

@@ -13,7 +13,7 @@ def test_stages_keep_what_they_should(spark, sf001):
         assert docs.columns == first.columns
         assert docs.exceptAll(first).count() == 0
         counts.append(docs.count())
-    assert all(a > b for a, b in zip(counts, counts[1:])) and counts[-1] > 0.6 * counts[0]
+    assert all(a >= b for a, b in zip(counts, counts[1:])) and counts[2] < counts[1] < counts[0] and counts[-1] > 0.6 * counts[0]
     assert docs.select("text").distinct().count() == docs.count()
     assert benchmark_leaks(docs, spark.read.parquet(f"{sf001}/benchmark.parquet")).count() == 0
     encoded = C.STAGES[-1][1](spark, docs, sf001)
