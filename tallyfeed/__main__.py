@@ -14,7 +14,7 @@ import argparse
 import datetime as dt
 import json
 
-from tallyfeed.config import DEFAULT_FIRST_DATE, FEEDS
+from tallyfeed.config import DEFAULT_FIRST_DATE, FAILED, FEEDS
 from tallyfeed.plans import catchup
 from tallyfeed.session import build_session
 from tallyfeed.sources.tables import Tables
@@ -33,9 +33,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--dry-run", action="store_true", help="plan only; write nothing")
     run.add_argument("--seed-bookmarks", action="store_true", help="copy stored bookmarks and history first")
     run.add_argument("--shuffle-partitions", type=int, default=2000)
+    run.add_argument("--checkpoint-dir", help="shared folder for intermediate results (default: <root>/checkpoints)")
     args = parser.parse_args(argv)
 
     spark = build_session(shuffle_partitions=args.shuffle_partitions)
+    if args.checkpoint_dir or spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir or f"{args.root.rstrip('/')}/checkpoints")
     tables = Tables(spark, args.tables)
     feeds = args.feed or list(FEEDS)
     if args.dry_run:
@@ -51,8 +54,13 @@ def main(argv: list[str] | None = None) -> int:
             runs = catchup.catch_up_all(spark, tables, state, args.run_date, args.first_date)
         for feed in feeds:
             if args.max_days:
-                rounds = catchup.backfill_in_batches(spark, tables, state, feed, args.run_date, args.max_days, args.first_date)
-                runs.append(rounds[-1])
+                try:
+                    runs += catchup.backfill_in_batches(
+                        spark, tables, state, feed, args.run_date, args.max_days, args.first_date
+                    )
+                except Exception as exc:  # a failing feed must not stop the others
+                    last = state.bookmarks.latest(feed)
+                    runs.append(catchup.FeedRun(feed, FAILED, [], None, last, error=f"{type(exc).__name__}: {exc}"))
             else:
                 runs.append(catchup.safe_catch_up(spark, tables, feed, state, args.run_date, args.first_date)[0])
     for r in runs:

@@ -4,7 +4,6 @@ from tallyfeed.functions.columns import (
     daily_output_path,
     date_from_int_key,
     date_from_parts,
-    date_from_text_key,
     day_calendar,
     digital_txn_key,
     elapsed_seconds,
@@ -19,7 +18,6 @@ __all__ = [
     "daily_output_path",
     "date_from_int_key",
     "date_from_parts",
-    "date_from_text_key",
     "day_calendar",
     "digital_txn_key",
     "elapsed_seconds",

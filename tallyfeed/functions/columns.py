@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyfeed.config import KNOWN_CHANNELS
 
 # A merchant number is a run of digits, optionally after one leading minus.
-MERCHANT_NUMBER_PATTERN = r"^-?[0-9]+$"
+# (`$` would also match before a line feed at the end.)
+MERCHANT_NUMBER_PATTERN = r"^-?[0-9]+\z"
 
 
 def col(c: Column | str) -> Column:
@@ -40,12 +41,6 @@ def date_from_int_key(key: Column | str) -> Column:
     )
 
 
-def date_from_text_key(key: Column | str) -> Column:
-    """Date of a text ``yyyyMMdd`` key that is exactly eight digits."""
-    k = col(key)
-    return F.when(k.rlike(r"^[0-9]{8}$"), date_from_int_key(k.try_cast("long")))
-
-
 def trim_spaces(c: Column | str) -> Column:
     """Remove the space character (only) from both ends; case is kept."""
     return F.trim(col(c))

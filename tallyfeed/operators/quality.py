@@ -33,7 +33,8 @@ def day_verdicts(days: DataFrame, result: DataFrame, check_channels: bool, min_r
     """A verdict for every calendar day in ``days`` (column ``txn_date``):
     row_count, has_known_channel, passed and reason ('empty',
     'no_known_channel', 'too_few_rows' or NULL when passed). With the default
-    ``min_rows`` of 1, result size alone never fails a day."""
+    ``min_rows`` of 1, result size alone never fails a day. Feeds without
+    channels (``check_channels`` false) have a NULL has_known_channel."""
     stats = day_stats(result, check_channels)
     joined = days.join(stats, "txn_date", "left")
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
@@ -44,7 +45,7 @@ def day_verdicts(days: DataFrame, result: DataFrame, check_channels: bool, min_r
     return joined.select(
         *[c for c in days.columns],
         rows.alias("row_count"),
-        known.alias("has_known_channel"),
+        (known if check_channels else F.lit(None).cast("boolean")).alias("has_known_channel"),
         passed.alias("passed"),
         F.when(rows == 0, "empty")
         .when(~known, "no_known_channel")

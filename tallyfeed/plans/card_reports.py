@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfeed.config import DEBIT_NOT_PRESENT, DEFAULT_END, DEFAULT_START, PURCHASE_GROUP, as_date
-from tallyfeed.functions.columns import date_from_int_key, merchant_number, month_label
+from tallyfeed.functions.columns import date_from_int_key, date_from_parts, day_calendar, merchant_number, month_label
 from tallyfeed.operators.calendar import calendar
 from tallyfeed.operators.filters import in_range, int_key_bounds, period_bounds
 from tallyfeed.operators.quality import day_verdicts, publishable
@@ -263,17 +263,31 @@ def merchant_code_quality(debit_txn, credit_txn, merchant_snapshot) -> DataFrame
     return classed.groupBy("table_name", "code_class").agg(F.sum("row_count").alias("row_count"))
 
 
-def named_by_history(purchases: DataFrame, history: DataFrame) -> DataFrame:
-    """Give each (day, merchant) purchase row the name whose history interval
-    covers that day. The join is on the merchant number, then the day must lie
-    within [valid_from, valid_to]; a merchant has one row per name change, so
-    the join stays small per key. Days without any snapshot lie inside the
-    interval around them, so they keep their name."""
+def latest_snapshot_days(merchant_snapshot: DataFrame, end) -> DataFrame:
+    """For each day up to ``end``, the latest day on or before it that has a
+    register snapshot: one row per day (txn_date, snapshot_day)."""
+    days = (
+        conform(merchant_snapshot, "merchant_snapshot")
+        .select(date_from_parts("ingestion_year", "ingestion_month", "ingestion_day").alias("snapshot_day"))
+        .where(F.col("snapshot_day") <= F.lit(as_date(end)))
+        .distinct()
+    )
+    following = F.lead("snapshot_day").over(Window.partitionBy(F.lit(1)).orderBy("snapshot_day"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(as_date(end)))
+    return days.withColumn("until", until).select("snapshot_day", F.explode(day_calendar("snapshot_day", "until")).alias("txn_date"))
+
+
+def named_by_history(purchases: DataFrame, history: DataFrame, snapshot_days: DataFrame) -> DataFrame:
+    """Give each (day, merchant) purchase row the name that the latest snapshot
+    on or before its day has. The join is on the merchant number, then that
+    snapshot's day must lie within [valid_from, valid_to]; a merchant has one
+    row per name change, so the join stays small per key. So days without a
+    snapshot, in a gap or after the last one, keep their names."""
     intervals = history.select(
         F.col("merchant_number").alias("merchant_id"), "merchant_name", "valid_from", "valid_to"
     )
-    joined = purchases.join(intervals, "merchant_id", "inner")
-    return joined.where(F.col("txn_date").between(F.col("valid_from"), F.col("valid_to")))
+    joined = purchases.join(snapshot_days, "txn_date").join(intervals, "merchant_id")
+    return joined.where(F.col("snapshot_day").between(F.col("valid_from"), F.col("valid_to")))
 
 
 def debit_cnp_named_by_history(debit_txn, merchant_snapshot, start=DEFAULT_START, end=DEFAULT_END):
@@ -287,7 +301,9 @@ def debit_cnp_named_by_history(debit_txn, merchant_snapshot, start=DEFAULT_START
         .groupBy("txn_date", "merchant_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum"))
     )
-    named = named_by_history(purchases, merchant_history(merchant_snapshot))
+    named = named_by_history(
+        purchases, merchant_history(merchant_snapshot), latest_snapshot_days(merchant_snapshot, end)
+    )
     return named.groupBy("txn_date", "merchant_name").agg(
         F.sum("n").alias("txn_count"),
         F.sum("amount_sum").cast("decimal(28,2)").alias("total_amount"),

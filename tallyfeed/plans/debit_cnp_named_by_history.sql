@@ -54,5 +54,8 @@ runs AS (SELECT *, sum(start) OVER (PARTITION BY merchant_id ORDER BY idx ROWS U
 history AS (SELECT merchant_id, any_value(merchant_name) AS merchant_name, min(snap_date) AS valid_from, max(snap_date) AS valid_to
             FROM runs GROUP BY merchant_id, run)
 SELECT c.txn_date, h.merchant_name, CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(c.amount) AS DECIMAL(28, 2)) AS total_amount
-FROM debit_candidates c JOIN history h ON h.merchant_id = c.merchant_id AND c.txn_date BETWEEN h.valid_from AND h.valid_to
+FROM debit_candidates c
+JOIN (SELECT p.txn_date, max(d.snap_date) AS snap_date
+      FROM (SELECT DISTINCT txn_date FROM debit_candidates) p JOIN days d ON d.snap_date <= p.txn_date GROUP BY 1) l USING (txn_date)
+JOIN history h ON h.merchant_id = c.merchant_id AND l.snap_date BETWEEN h.valid_from AND h.valid_to
 GROUP BY 1, 2

@@ -81,13 +81,13 @@ SELECT 'physical' AS feed, c.txn_date, CAST(coalesce(s.n, 0) AS BIGINT) AS row_c
 FROM calendar c LEFT JOIN (SELECT txn_date, count(*) AS n, bool_or(coalesce(channel IN ('APP', 'SVP', 'SVE', 'SUC', 'CB', 'ALM'), false) OR coalesce(txn_key IN ('APP', 'SVP', 'SVE', 'SUC', 'CB', 'ALM'), false)) AS k FROM physical_daily GROUP BY 1) s USING (txn_date)
 UNION ALL
 SELECT 'debit_cnp' AS feed, c.txn_date, CAST(coalesce(s.n, 0) AS BIGINT) AS row_count,
-       coalesce(s.k, false) AS has_known_channel,
+       CAST(NULL AS BOOLEAN) AS has_known_channel,
        coalesce(s.n, 0) > 0 AND coalesce(s.k, false) AS passed,
        CASE WHEN coalesce(s.n, 0) = 0 THEN 'empty' WHEN NOT coalesce(s.k, false) THEN 'no_known_channel' END AS reason
 FROM calendar c LEFT JOIN (SELECT txn_date, count(*) AS n, count(*) > 0 AS k FROM debit_daily GROUP BY 1) s USING (txn_date)
 UNION ALL
 SELECT 'credit_cnp' AS feed, c.txn_date, CAST(coalesce(s.n, 0) AS BIGINT) AS row_count,
-       coalesce(s.k, false) AS has_known_channel,
+       CAST(NULL AS BOOLEAN) AS has_known_channel,
        coalesce(s.n, 0) > 0 AND coalesce(s.k, false) AS passed,
        CASE WHEN coalesce(s.n, 0) = 0 THEN 'empty' WHEN NOT coalesce(s.k, false) THEN 'no_known_channel' END AS reason
 FROM calendar c LEFT JOIN (SELECT txn_date, count(*) AS n, count(*) > 0 AS k FROM credit_daily GROUP BY 1) s USING (txn_date)

@@ -154,7 +154,7 @@ def card_candidates(card_txn: DataFrame, feed: str, start, end) -> DataFrame:
         bounds, key = int_key_bounds("date_key", start, end), F.col("date_key").cast("long")
     else:
         bounds = text_key_bounds("date_key", start, end)
-        key = F.when(F.col("date_key").rlike(r"^[0-9]{8}$"), F.col("date_key").try_cast("long"))
+        key = F.when(F.col("date_key").rlike(r"^[0-9]{8}\z"), F.col("date_key").try_cast("long"))
     y, m, dd = (key / 10000).cast("int"), ((key / 100).cast("long") % 100).cast("int"), (key % 100).cast("int")
     kept = t.where(
         (F.col("txn_group") == PURCHASE_GROUP)

@@ -68,13 +68,14 @@ def forecast_gate(volumes: DataFrame, weeks: int = 4, min_history: int = 2, floo
     """Expected daily volume per feed learned from the same weekday of the
     previous ``weeks`` weeks (median, needing ``min_history`` past days), and
     a verdict: a day passes unless its total is below ``floor_ratio`` of the
-    expectation. Without enough history the day passes on volume. Input:
+    expectation. Without enough history any volume passes. A day without
+    rows never passes and is not learned from. Input:
     one row per feed and calendar day (feed, txn_date, total)."""
     same_weekday = (
         Window.partitionBy("feed", F.dayofweek("txn_date")).orderBy("txn_date").rowsBetween(-weeks, -1)
     )
     # At most ``weeks`` past totals per day, so the list stays small.
-    learned = volumes.select("*", F.array_sort(F.collect_list("total").over(same_weekday)).alias("_past"))
+    learned = volumes.select("*", F.array_sort(F.collect_list(F.when(F.col("total") > 0, F.col("total"))).over(same_weekday)).alias("_past"))
     n = F.size("_past")
     middle = (F.element_at("_past", ((n + 1) / 2).cast("int")) + F.element_at("_past", (n / 2 + 1).cast("int"))) / 2
     learned = learned.withColumn("history_days", n.cast("long")).withColumn(
@@ -88,7 +89,7 @@ def forecast_gate(volumes: DataFrame, weeks: int = 4, min_history: int = 2, floo
         expected.alias("expected"),
         (expected * floor_ratio).alias("lower_bound"),
         "history_days",
-        F.coalesce(F.col("total") >= expected * floor_ratio, F.lit(True)).alias("passed"),
+        ((F.col("total") > 0) & F.coalesce(F.col("total") >= expected * floor_ratio, F.lit(True))).alias("passed"),
     )
 
 

@@ -91,8 +91,8 @@ def run_log_outcomes(events: DataFrame) -> DataFrame:
     by_file = Window.partitionBy("log_path").orderBy("seq")
     timed = events.withColumn("_next_ts", F.lead("ts").over(by_file))
     message = F.col("message")
-    written = F.to_date(F.regexp_extract(message, DAY_WRITTEN, 1))
-    rejected = F.to_date(F.regexp_extract(message, DAY_REJECTED, 1))
+    written = F.try_to_date(F.regexp_extract(message, DAY_WRITTEN, 1))
+    rejected = F.try_to_date(F.regexp_extract(message, DAY_REJECTED, 1))
     per_run = timed.groupBy("log_path", "feed").agg(
         F.min("ts").alias("started_at"),
         F.sort_array(F.collect_set(F.when(message.rlike(DAY_WRITTEN), written))).alias("published_days"),
@@ -129,7 +129,7 @@ def publication_lag(events: DataFrame) -> DataFrame:
     business day the first write happened."""
     written = events.where(F.col("message").rlike(DAY_WRITTEN)).select(
         F.regexp_extract("message", DAY_WRITTEN, 2).alias("feed"),
-        F.to_date(F.regexp_extract("message", DAY_WRITTEN, 1)).alias("txn_date"),
+        F.try_to_date(F.regexp_extract("message", DAY_WRITTEN, 1)).alias("txn_date"),
         "ts",
     )
     return (

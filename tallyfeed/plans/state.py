@@ -11,6 +11,7 @@ side by side.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tallyfeed.config import DEFAULT_RUN_DATE, FAILED, SUCCEEDED, UP_TO_DATE, as
 from tallyfeed.functions.columns import day_calendar
 from tallyfeed.schemas import BOOKMARKS, RUN_HISTORY
 from tallyfeed.sources.daily_csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, restore_empty_strings
-from tallyfeed.sources.storage import new_work_dir
+from tallyfeed.sources.storage import HadoopFiles, new_work_dir
 from tallyfeed.sources.tables import Tables, conform
 
 
@@ -87,6 +88,7 @@ class BookmarkStore:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.path = f"{state_dir.rstrip('/')}/bookmarks"
+        self.current_path = f"{self.path}_current"
 
     def seed(self, bookmarks: DataFrame) -> None:
         """Store existing bookmark rows as they are (all rows of each feed)."""
@@ -100,26 +102,32 @@ class BookmarkStore:
             .csv(self.path)
         )
 
+    def _stored(self, path: str) -> DataFrame:
+        if not HadoopFiles(self.spark).exists(path):
+            return self.spark.createDataFrame([], BOOKMARKS)
+        stored = self.spark.read.schema("feed string, last_date date").options(**CSV_READ_OPTIONS).csv(path)
+        return restore_empty_strings(stored.select("feed", "last_date"))
+
     def read(self) -> DataFrame:
-        schema = "feed string, last_date date, feed_hex string"
-        return restore_empty_strings(
-            self.spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(self.path).select("feed", "last_date")
-        )
+        """The bookmarks that were set, and the seeded rows of other feeds;
+        no rows where nothing is stored yet."""
+        current = self._stored(self.current_path)
+        return current.unionByName(self._stored(self.path).join(current.select("feed"), "feed", "left_anti"))
 
     def latest(self, feed: str) -> dt.date | None:
         row = self.read().where(F.col("feed") == feed).agg(F.max("last_date")).first()
         return row[0] if row else None
 
     def set(self, feed: str, day: dt.date | None) -> None:
-        """Replace all of a feed's bookmark rows with one date (the write
-        replaces that feed's folder only)."""
-        (
-            self.spark.createDataFrame([(feed, day)], BOOKMARKS)
-            .coalesce(1)
-            .write.options(**CSV_WRITE_OPTIONS)
-            .mode("overwrite")
-            .csv(_feed_folder(self.path, feed))
-        )
+        """Replace a feed's bookmark with one date. The new file is written
+        aside and then takes the old one's place in one step, so a stop at any
+        time leaves one of the two."""
+        files, aside = HadoopFiles(self.spark), f"{self.path}_staging/{uuid.uuid4().hex}"
+        row = self.spark.createDataFrame([(feed, day)], BOOKMARKS).coalesce(1)
+        row.write.options(**CSV_WRITE_OPTIONS).csv(aside)
+        name = feed.encode("utf-8").hex().upper()
+        files.replace(files.list_files(aside, ".csv")[0], f"{self.current_path}/{name}.csv")
+        files.remove_own(aside)
 
 
 class RunHistory:

@@ -119,10 +119,16 @@ class DailyStream:
         return self.spark.read.parquet(self.output_path)
 
     def result(self, schema: T.StructType) -> DataFrame:
-        """Streamed and closed-at-end rows together, in the output schema."""
-        parts = [self._streamed()]
+        """Streamed and closed-at-end rows together, in the output schema.
+
+        A period that was closed at the end and later streamed after all, once
+        more rows had arrived, counts as streamed."""
+        streamed = self._streamed()
+        parts = [streamed]
         if HadoopFiles(self.spark).exists(self.closing_path):
-            parts.append(self.spark.read.parquet(self.closing_path))
+            closed = self.spark.read.parquet(self.closing_path)
+            last = streamed.agg(F.max(WINDOW_START)).first()[0] if streamed is not None else None
+            parts.append(closed if last is None else closed.where(F.col(WINDOW_START) > F.lit(last)))
         out = self.spark.createDataFrame([], schema)
         for p in parts:
             if p is not None:

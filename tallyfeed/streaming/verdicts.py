@@ -75,6 +75,6 @@ class DayVerdictStream:
             if HadoopFiles(self.spark).exists(p)
         ]
         out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        for p in parts[1:]:  # a day closed at the end may have been streamed since
+            out = out.unionByName(p.join(out.select("txn_date"), "txn_date", "left_anti"))
         return out

@@ -19,12 +19,12 @@ def test_forecast_gate_matches_brute_force(spark):
     df = spark.createDataFrame(totals, "feed string, txn_date date, total long")
     got = {r.txn_date: r for r in monitoring.forecast_gate(df).collect()}
     for feed, d, total in totals:
-        past = [t for f, x, t in totals if x < d and (d - x).days % 7 == 0 and (d - x).days <= 28]
+        past = [t for f, x, t in totals if x < d and (d - x).days % 7 == 0 and (d - x).days <= 28 and t > 0]
         expected = statistics.median(past) if len(past) >= 2 else None
         r = got[d]
         assert r.history_days == len(past)
         assert r.expected == expected
-        assert r.passed == (expected is None or total >= 0.5 * expected)
+        assert r.passed == (total > 0 and (expected is None or total >= 0.5 * expected))
     assert not got[start + dt.timedelta(days=20)].passed
     assert not got[start + dt.timedelta(days=33)].passed
 
