@@ -21,8 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfeed.llm.storage import saved
 from tallyfeed.sources.tables import read_table
 
+#: Pages of a host with more than one in ``LARGE`` of all pages are dealt over
+#: ``SPREAD`` parts on their way to the template. There are fewer than
+#: ``LARGE`` such hosts.
+LARGE, SPREAD = 200, 200
 #: A region belongs to the template if it is on at least this share of the
 #: pages, and its slot is prose if at most this share of its text is links.
 MOST_PAGES, MOST_LINKS = 0.5, 0.5
@@ -151,6 +156,13 @@ def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
     )
 
 
+def _large_hosts(rows: DataFrame) -> DataFrame:
+    """The hosts with more than one in ``LARGE`` of the rows, marked ``large``."""
+    sizes = saved(rows.groupBy("host").count(), "host-sizes")
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    return sizes.where(F.col("count") * LARGE > total).select("host", F.lit(True).alias("large"))
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per row of ``pages``: id and url (under their names), ``text``
     (one block a line) and ``n_chars``.
@@ -179,7 +191,17 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     rows = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(F.col(url_col)).alias("host")
     )
-    joined = rows.join(host_templates(pages, url_col, html_col), "host", "left")
+    large = F.broadcast(_large_hosts(rows))
+    dealt = rows.join(large, "host", "left").withColumn(
+        "part", F.when(F.col("large"), F.monotonically_increasing_id() % SPREAD).otherwise(F.lit(0))
+    )
+    last_part = F.when(F.col("large"), F.lit(SPREAD - 1)).otherwise(F.lit(0)).cast("long")
+    templates = (
+        host_templates(pages, url_col, html_col)
+        .join(large, "host", "left")
+        .select("host", "slots", F.explode(F.sequence(F.lit(0).cast("long"), last_part)).alias("part"))
+    )
+    joined = dealt.join(templates, ["host", "part"], "left")
     with_text = joined.select("id", "url", extracted("html", "slots").alias("text"))
     return with_text.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
 
