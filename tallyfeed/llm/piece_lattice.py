@@ -26,6 +26,7 @@ from itertools import chain, count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 _WORD = re.compile(r" *[^ ]+| +$")
 #: Words whose best readings a task remembers.
 _REMEMBERED = 200_000
-#: Words of the texts that are encoded together.
-_TOGETHER = 1_000_000
+#: Bytes of the texts that are encoded together (or one longer text).
+_TOGETHER = 3_000_000
 #: Words read at once, and the longest that are read with others.
 _AT_ONCE, _LONGEST_AT_ONCE = 8192, 40
 
@@ -254,11 +255,12 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, n: int, table: PieceTable | None = None):
         self.vocabulary, self.n, self.table = vocabulary, n, table or PieceTable(vocabulary)
         self.known: dict[str, tuple[float, tuple[int, ...], float]] = {}
+        self.searched: dict[str, tuple[Reading, ...]] = {}
 
     def _learn(self, texts: list[list[str]]) -> None:
         """Read the words that are not known yet."""
         if len(self.known) > _REMEMBERED:
-            self.known = {}
+            self.known, self.searched = {}, {}
         by_length: dict[int, list[str]] = {}
         for word in set(chain.from_iterable(texts)).difference(self.known):
             by_length.setdefault(len(word), []).append(word)
@@ -277,15 +279,13 @@ class Encoder:
         best readings: each a score and the changes (first piece, pieces
         replaced, new ids)."""
         split = [_split(t) if t else [] for t in texts]
-        start = 0
-        while start < len(split):  # so many texts at once that their words fit in memory
-            end, size = start, 0
-            while end < len(split) and (end == start or size < _TOGETHER):
-                size += len(split[end])
-                end += 1
-            self._learn(split[start:end])
-            yield from map(self._put_together, split[start:end])
-            start = end
+        self._learn(split)
+        return map(self._put_together, split)
+
+    def _readings(self, word: str) -> tuple[Reading, ...]:
+        if word not in self.searched:
+            self.searched[word] = best_readings(" " + word, self.vocabulary, self.n)[1]
+        return self.searched[word]
 
     def _put_together(self, words: list[str]):
         if not words:
@@ -299,7 +299,7 @@ class Encoder:
         near = range(len(words))
         if len(words) >= self.n:
             near = np.argpartition(np.array(second), self.n - 2)[:self.n - 1].tolist()
-        readings = {i: best_readings(" " + words[i], self.vocabulary, self.n)[1] for i in near}
+        readings = {i: self._readings(words[i]) for i in near}
         losses = [(r[0], i, k) for i, of in readings.items() for k, r in enumerate(of) if k]
         combined: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         for loss, i, k in nsmallest(self.n - 1, losses):
@@ -320,22 +320,37 @@ _CHANGE = pa.struct([("first", pa.int32()), ("replaced", pa.int32()), ("ids", pa
 _OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of which the texts (column 1) fill about ``_TOGETHER`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(batch[1]), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _TOGETHER, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(sizes)]):
+        yield batch.slice(start, end - start)
+
+
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", n_best: int = N_BEST
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    n_best: int = N_BEST,
+    restore: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: its id (as ``id_col``), ``piece_ids`` (the
     best reading), ``score`` (its log-probability) and ``others``, the next
     ``n_best`` - 1 readings, each with its score and where it differs.
 
     A null text has nulls; an empty text has no pieces. Characters without a
-    piece are encoded as bytes. A text with fewer readings has fewer.
+    piece are encoded as bytes. A text with fewer readings has fewer. With
+    ``restore`` there is also ``text_back``, the text decoded from the best
+    reading.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, PieceTable(vocabulary)))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, table = shared.value
         encoder = Encoder(words, n_best, table)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_parts, batches)):
             texts = batch[1].to_pylist()
             found = [None if t is None else f for t, f in zip(texts, encoder.encode(texts))]
             others = [
@@ -348,12 +363,15 @@ def encode(
                 pa.array([f and f[1] for f in found], pa.float64()),
                 pa.array(others, _OTHERS),
             ]
-            yield pa.record_batch(columns, ["id", "piece_ids", "score", "others"])
+            if restore:
+                columns.append(pa.array([f and decode_ids(f[0], words.texts) for f in found], pa.string()))
+            yield pa.record_batch(columns, names)
 
+    names = ["id", "piece_ids", "score", "others", *["text_back"] * restore]
     id_type = docs.schema[id_col].dataType.simpleString()
     others_type = "array<struct<score:double,changes:array<struct<first:int,replaced:int,ids:array<int>>>>>"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {id_type}, piece_ids array<int>, score double, others {others_type}"
+    schema = f"id {id_type}, piece_ids array<int>, score double, others {others_type}" + ", text_back string" * restore
     return rows.mapInArrow(of_batches, schema).withColumnRenamed("id", id_col)
 
 
@@ -390,8 +408,7 @@ def other_reading(piece_ids: Column, changes: Column) -> Column:
 def encode_and_restore(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """:func:`encode` with the number of pieces and ``text_back``, the text
     decoded from the best reading."""
-    encoded = encode(docs, vocabulary, id_col, text_col)
-    return encoded.withColumns({"n_pieces": F.size("piece_ids"), "text_back": decoded(F.col("piece_ids"), vocabulary)})
+    return encode(docs, vocabulary, id_col, text_col, restore=True).withColumn("n_pieces", F.size("piece_ids"))
 
 
 def run_piece_encoding(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
