@@ -1,12 +1,14 @@
-"""The main text of web pages, by the template that pages of a host share.
-
-A page is a nest of regions (``body``, ``div.ad``, ``article`` ...). Regions
-that occur equally often on each page of a host have the same occurrence
-vector and form an equivalence class; the classes on most of its pages,
-nested by their paths, are the host's template (Arasu and Garcia-Molina,
-"Extracting Structured Data from Web Pages", 2003). What fills a region of the
-template is a slot. The slots with the host's prose are extracted, those with
-menus, adverts and the like are not.
+"""The main text of web pages, without the text that pages of a host share.
+
+Tags and texts that occur equally often on each page of a host have the same
+occurrence vector and form an equivalence class. Classes that are large and
+frequent enough are the host's template (Arasu and Garcia-Molina, "Extracting
+Structured Data from Web Pages", 2003); what stands between is a slot. The words
+between two tags are counted together, so a line of which some words change
+from page to page is a slot as a whole.
+
+Only texts that a page's own structure doesn't set apart as menus, adverts and
+the like are counted and extracted.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from html import unescape
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +31,11 @@ from tallyfeed.sources.tables import read_table
 #: ``SPREAD`` parts on their way to the template. There are fewer than
 #: ``LARGE`` such hosts.
 LARGE, SPREAD = 200, 200
-#: A region belongs to the template if it is on at least this share of the
-#: pages, and its slot is prose if at most this share of its text is links.
-MOST_PAGES, MOST_LINKS = 0.5, 0.5
-#: Of several prose slots, those with at least this share of the longest.
-LEAST_PROSE = 0.2
+#: A class belongs to the template if it has at least so many tags and words, and
+#: is on so many pages and on this share of the host's.
+CLASS_SIZE, FEWEST_PAGES, MOST_PAGES = 3, 3, 0.5
+#: A region is prose if at most this share of its text is links.
+MOST_LINKS = 0.5
 
 # Elements that open a region, start a new block of text, or hold no text.
 _REGIONS = set("html head body main article section div nav header footer aside form table ul ol dl figure details dialog".split())
@@ -49,15 +52,17 @@ _BESIDE = re.compile(
     r"|cookies?|consent|notice|alert|comments?|replies|related|share|social|breadcrumbs?|newsletter|subscribe|popup|modal|dialog)"
     r"(?=$|[>. _-])"
 )
-_HEADER = re.compile(r"(?:^|>)header(?=$|[>.])")
-_MAIN = re.compile(r"(?:^|>)(?:article|main)(?=$|[>.])")
+# Elements that are beside the text whatever they hold.
+_NEVER = {"head", "nav", "aside", "footer", "header", "dialog"}
 
 
-def blocks(html: str | None) -> list[tuple[str, str, int]]:
-    """The page's blocks of text in order: the path of their region, the text
-    with single spaces, and how many of its characters are links."""
-    found: list[tuple[str, str, int]] = []
-    path: list[tuple[str, str]] = []
+def blocks(html: str | None) -> tuple[list[tuple[int, str, str]], list[tuple[int, str, int]]]:
+    """The page's regions (number of the outer region, element, its names) and
+    its blocks of text in order: the number of their region, the text with
+    single spaces, and how many of its characters are links."""
+    regions: list[tuple[int, str, str]] = [(0, "", "")]
+    found: list[tuple[int, str, int]] = []
+    path = [0]
     parts: list[str] = []
     linked = in_link = 0
 
@@ -65,7 +70,7 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append((">".join([name for _, name in path]), text, min(linked, len(text))))
+            found.append((path[-1], text, min(linked, len(text))))
         parts.clear()
         linked = 0
 
@@ -86,132 +91,163 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
         if tag in _REGIONS:
             if not token[2]:
                 names = " ".join(["".join(filter(None, m.groups())) for m in _NAMED.finditer(token[4])]).lower().split()
-                path.append((tag, ".".join([tag, *names])))
-            elif any(open_tag == tag for open_tag, _ in path):
-                while path.pop()[0] != tag:
+                regions.append((path[-1], tag, ".".join(names)))
+                path.append(len(regions) - 1)
+            elif any(regions[i][1] == tag for i in path):
+                while regions[path.pop()][1] != tag:
                     pass
     close_block()
-    return found
+    return regions, found
+
+
+def _mostly_text(found: list[tuple[int, str, int]]) -> bool:
+    return sum(linked for _, _, linked in found) <= MOST_LINKS * sum(len(text) for _, text, _ in found)
+
 
+def main_blocks(regions: list[tuple[int, str, str]], found: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """The blocks of a page's articles if there are any, else of all its prose."""
+    in_main, beside = [False], [False]
+    for outer, tag, names in regions[1:]:
+        in_main.append(in_main[outer] or tag in ("article", "main"))
+        own = tag in _NEVER and not (tag == "header" and in_main[outer]) or bool(_BESIDE.search(f"{tag}.{names}"))
+        beside.append(beside[outer] or own)
+    articles = [x for x in found if in_main[x[0]] and not beside[x[0]]]
+    if articles and _mostly_text(articles):
+        return articles
+    chars, links = Counter(), Counter()
+    for region, text, linked in found:
+        chars[region] += len(text)
+        links[region] += linked
+    prose = [chars[0] > 0 and links[0] <= MOST_LINKS * chars[0]]
+    for i, (outer, _, _) in enumerate(regions[1:], 1):
+        within = prose[outer] and regions[outer][1] not in ("", "html", "body")
+        prose.append(within or (chars[i] > 0 and links[i] <= MOST_LINKS * chars[i]))
+    return [x for x in found if prose[x[0]] and not beside[x[0]]]
 
-def _beside(region: str) -> bool:
-    main = _MAIN.search(region)
-    return bool(_BESIDE.search(region) or (not main and _HEADER.search(region)))
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
-def main_regions(regions: list[tuple[str, int, int]]) -> list[str]:
-    """Of regions (path, characters, characters in links), those with the main
-    text: articles if there are any, else those with the most prose."""
-    prose = [(r, n) for r, n, links in regions if not _beside(r) and links <= MOST_LINKS * n]
-    prose = [x for x in prose if _MAIN.search(x[0])] or prose
-    most = max((n for _, n in prose), default=0)
-    return sorted(r for r, n in prose if n >= LEAST_PROSE * most or _MAIN.search(r))
 
+def _paths(regions: list[tuple[int, str, str]]) -> list[int]:
+    """A hash of the elements around and including each region."""
+    paths = [0]
+    for outer, tag, _ in regions[1:]:
+        paths.append(_hash(f"{paths[outer]}>{tag}"))
+    return paths
 
-def _count_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each tag and each text of the main blocks is on a page."""
     for batch in batches:
         rows = []
         for host, page, html in zip(*(c.to_pylist() for c in batch.columns)):
-            found = blocks(html)
-            chars, links = Counter(), Counter()
-            for region, text, linked in found:
-                chars[region] += len(text)
-                links[region] += linked
-            rows += [(host, page, r, n, chars[r], links[r]) for r, n in Counter(r for r, _, _ in found).items()]
-        columns = list(zip(*rows)) or [[]] * 6
-        types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["host", "page", "region", "n", "chars", "links"])
+            regions, found = blocks(html)
+            paths, chosen = _paths(regions), main_blocks(regions, found)
+            longest = sorted({text for _, text, _ in chosen}, key=lambda text: (-len(text), text))[:3]
+            content = _hash("\n".join(longest))
+            rows += [(host, page, token, n, 0, content, False) for token, n in Counter(paths).items()]
+            texts = Counter((region, text) for region, text, _ in chosen)
+            counts, repeated = Counter(), set()
+            for (region, text), n in texts.items():
+                counts[paths[region], text] += n
+                if n > 1:
+                    repeated.add((paths[region], text))
+            rows += [(host, page, _hash(f"{x[0]} {x[1]}"), n, len(x[1].split()), content, x in repeated) for x, n in counts.items()]
+        columns = list(zip(*rows)) or [[]] * 7
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, _COUNTED.types)], _COUNTED.names)
+
+
+_COUNTED = pa.schema(
+    [("host", pa.string()), *((c, pa.int64()) for c in ("page", "token", "n", "words", "content")), ("repeated", pa.bool_())]
+)
 
 
 def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
 
 
-def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host: ``host`` and ``slots``, the regions of its template
-    (path, characters, characters in links).
+def host_templates(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One row per host with a template: ``host`` and ``texts``, hashes of the
+    texts in it with the elements around them. ``rows`` has ``host`` and
+    ``html``, and ``sizes`` each host's ``count`` of pages.
 
-    Counts are added up per region before pages of a host come together. The
-    regions of a template are on half of the pages or more, so there are at
-    most twice as many as an average page has.
+    A text is no part of a template if some region holds it twice, or if all
+    pages with it have the same longest texts: these are copies of one page.
+    Counts are added up per token before pages of a host come together. Texts of
+    a template are on a fixed share of the pages, so their number doesn't grow
+    with the host.
     """
-    rows = pages.select(host_of(F.col(url_col)).alias("host"), F.xxhash64(html_col).alias("page"), F.col(html_col).alias("html"))
-    counted = rows.mapInArrow(_count_regions, "host string, page long, region string, n long, chars long, links long")
-    # Equal sums of hashes of (page, count): equal occurrence vectors.
-    vectors = counted.groupBy("host", "region").agg(
+    pages = rows.select("host", F.monotonically_increasing_id().alias("page"), "html")
+    counted = pages.mapInArrow(
+        _count_tokens, "host string, page long, token long, n long, words long, content long, repeated boolean"
+    )
+    # Equal combined hashes of (page, count): equal occurrence vectors.
+    tokens = counted.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"),
-        F.sum("chars").alias("chars"),
-        F.sum("links").alias("links"),
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
+        F.max("words").alias("words"),
+        (F.min("content") != F.max("content")).alias("differ"),
+        F.max("repeated").alias("repeated"),
     )
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
-    slot = F.struct("region", "chars", "links")
-    return (
-        vectors.join(sizes, "host")
-        .where(F.col("pages") >= MOST_PAGES * F.col("all_pages"))
+    classes = (
+        tokens.where((F.col("pages") >= FEWEST_PAGES) & F.col("differ") & ~F.col("repeated"))
         .groupBy("host", "vector")
-        .agg(F.collect_list(slot).alias("slots"))
+        .agg(
+            F.first("pages").alias("pages"),
+            F.sum(F.greatest("words", F.lit(1))).alias("size"),
+            F.collect_list(F.when(F.col("words") > 0, F.col("token"))).alias("texts"),
+        )
+        .where((F.col("size") >= CLASS_SIZE) & (F.size("texts") > 0))
+    )
+    return (
+        classes.join(sizes, "host")
+        .where(F.col("pages") >= MOST_PAGES * F.col("count"))
         .groupBy("host")
-        .agg(F.flatten(F.collect_list("slots")).alias("slots"))
+        .agg(F.flatten(F.collect_list("texts")).alias("texts"))
     )
 
 
-def _large_hosts(rows: DataFrame) -> DataFrame:
-    """The hosts with more than one in ``LARGE`` of the rows, marked ``large``."""
-    sizes = saved(rows.groupBy("host").count(), "host-sizes")
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    return sizes.where(F.col("count") * LARGE > total).select("host", F.lit(True).alias("large"))
-
-
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per row of ``pages``: id and url (under their names), ``text``
     (one block a line) and ``n_chars``.
 
-    A page that has none of its host's main regions is judged by itself. Null
-    and empty pages have an empty text; pages without a host are taken as one
-    host.
+    A page of which the host's template holds all text keeps it. Null and empty
+    pages have an empty text; pages without a host are taken as one host.
     """
 
     @F.pandas_udf("string")
-    def extracted(htmls: pd.Series, slots: pd.Series) -> pd.Series:
-        known: dict[tuple, set[str]] = {}
+    def extracted(htmls: pd.Series, templates: pd.Series) -> pd.Series:
         texts = []
-        for html, of_host in zip(htmls, slots):
-            key = tuple(sorted((s["region"], s["chars"], s["links"]) for s in of_host)) if of_host is not None else ()
-            if key not in known:
-                known[key] = set(main_regions(list(key)))
-            found = blocks(html)
-            chosen = [text for region, text, _ in found if _inside(region, known[key])]
-            if not chosen:
-                own = set(main_regions([(region, len(text), linked) for region, text, linked in found]))
-                chosen = [text for region, text, _ in found if region in own]
-            texts.append("\n".join(chosen))
+        for html, template in zip(htmls, templates):
+            regions, found = blocks(html)
+            chosen = main_blocks(regions, found)
+            if template is not None:
+                shared, paths = set(template.tolist()), _paths(regions)
+                chosen = [x for x in chosen if _hash(f"{paths[x[0]]} {x[1]}") not in shared] or chosen
+            texts.append("\n".join([text for _, text, _ in chosen]))
         return pd.Series(texts, dtype="object")
 
     rows = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(F.col(url_col)).alias("host")
     )
-    large = F.broadcast(_large_hosts(rows))
+    sizes = saved(rows.groupBy("host").count(), "host-sizes")
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    large = F.broadcast(sizes.where(F.col("count") * LARGE > total).select("host", F.lit(True).alias("large")))
     dealt = rows.join(large, "host", "left").withColumn(
         "part", F.when(F.col("large"), F.monotonically_increasing_id() % SPREAD).otherwise(F.lit(0))
     )
     last_part = F.when(F.col("large"), F.lit(SPREAD - 1)).otherwise(F.lit(0)).cast("long")
     templates = (
-        host_templates(pages, url_col, html_col)
+        host_templates(rows, sizes)
         .join(large, "host", "left")
-        .select("host", "slots", F.explode(F.sequence(F.lit(0).cast("long"), last_part)).alias("part"))
+        .select("host", "texts", F.explode(F.sequence(F.lit(0).cast("long"), last_part)).alias("part"))
     )
     joined = dealt.join(templates, ["host", "part"], "left")
-    with_text = joined.select("id", "url", extracted("html", "slots").alias("text"))
+    with_text = joined.select("id", "url", extracted("html", "texts").alias("text"))
     return with_text.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def _inside(region: str, chosen: set[str]) -> bool:
-    """Whether a region is one of the chosen or part of one, and not beside
-    the text there."""
-    return region in chosen or (not _beside(region) and any(region.startswith(c + ">") for c in chosen))
-
-
 def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(read_table(spark, tables_dir, "pages"))

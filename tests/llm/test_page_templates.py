@@ -41,3 +41,20 @@ def test_whole_table_holds_each_article(spark, sf001):
         parts = re.split("</?(?:p|h1)>", article)
         lines = [" ".join(unescape(re.sub("<[^>]*>", " " if "<br>" in x else "", x)).split()) for x in parts]
         assert r.text == "\n".join(filter(None, lines))
+
+
+def texts_of(spark, htmls, url="http://host.example/{}"):
+    rows = [(i, url.format(i), html) for i, html in enumerate(htmls)]
+    found = P.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_text_that_a_host_repeats_is_no_main_text(spark):
+    story = "<p>Story {0} begins.</p><p>Yes.</p>{1}<p>Story {0} ends here.</p>"
+    stories = [story.format(i, "<p>Yes.</p>" * (i % 3)) for i in range(6)]
+    want = ["\n".join(re.findall("<p>(.*?)</p>", x)) for x in stories]
+    inside = [f"<article>{x}<p>Read all of our stories</p></article>" for x in stories]
+    assert texts_of(spark, inside) == want
+    beside = [f"<body><div class=x1>We write for you</div><div>{x}</div></body>" for x in stories]
+    assert texts_of(spark, beside) == want
+    assert texts_of(spark, inside[:1] * 5) == [want[0] + "\nRead all of our stories"] * 5
