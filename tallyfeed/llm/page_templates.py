@@ -34,6 +34,8 @@ LARGE, SPREAD = 200, 200
 #: A class belongs to the template if it has at least so many tags and words, and
 #: is on so many pages and on this share of the host's.
 CLASS_SIZE, FEWEST_PAGES, MOST_PAGES = 3, 3, 0.5
+#: A class with tags of its own is a layout, which may be on fewer of the pages.
+LAYOUT_PAGES, LAYOUT_SHARE = 10, 0.01
 #: A region is prose if at most this share of its text is links.
 MOST_LINKS = 0.5
 
@@ -146,7 +148,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             paths, chosen = _paths(regions), main_blocks(regions, found)
             longest = sorted({text for _, text, _ in chosen}, key=lambda text: (-len(text), text))[:3]
             content = _hash("\n".join(longest))
-            rows += [(host, page, token, n, 0, content, False) for token, n in Counter(paths).items()]
+            names = [_hash(f"{tag}.{name}") for _, tag, names in regions for name in names.split(".") if name]
+            rows += [(host, page, token, n, 0, content, False) for token, n in Counter(paths + names).items()]
             texts = Counter((region, text) for region, text, _ in chosen)
             counts, repeated = Counter(), set()
             for (region, text), n in texts.items():
@@ -196,13 +199,15 @@ def host_templates(rows: DataFrame, sizes: DataFrame) -> DataFrame:
         .agg(
             F.first("pages").alias("pages"),
             F.sum(F.greatest("words", F.lit(1))).alias("size"),
+            (F.min("words") == 0).alias("layout"),
             F.collect_list(F.when(F.col("words") > 0, F.col("token"))).alias("texts"),
         )
         .where((F.col("size") >= CLASS_SIZE) & (F.size("texts") > 0))
     )
+    of_layout = F.col("layout") & (F.col("pages") >= LAYOUT_PAGES) & (F.col("pages") >= LAYOUT_SHARE * F.col("count"))
     return (
         classes.join(sizes, "host")
-        .where(F.col("pages") >= MOST_PAGES * F.col("count"))
+        .where((F.col("pages") >= MOST_PAGES * F.col("count")) | of_layout)
         .groupBy("host")
         .agg(F.flatten(F.collect_list("texts")).alias("texts"))
     )

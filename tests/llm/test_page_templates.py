@@ -58,3 +58,13 @@ def test_text_that_a_host_repeats_is_no_main_text(spark):
     beside = [f"<body><div class=x1>We write for you</div><div>{x}</div></body>" for x in stories]
     assert texts_of(spark, beside) == want
     assert texts_of(spark, inside[:1] * 5) == [want[0] + "\nRead all of our stories"] * 5
+
+
+def test_articles_with_names_of_their_own_and_rare_layouts(spark):
+    tagline = "<div class=tagline>News for everyone since 1990</div>"
+    posts = [f'{tagline}<article id="post-{i}">Post {i} has this text</article>' for i in range(20)]
+    assert texts_of(spark, posts) == [f"Post {i} has this text" for i in range(20)]
+    posts = [f'{tagline}<div id="post-{i}">Post {i} has this text</div>' for i in range(20)]
+    rare = [f"{tagline}<section class=review><p>Review {i} has this</p><p>How we test</p></section>" for i in range(10)]
+    want = [f"Post {i} has this text" for i in range(20)] + [f"Review {i} has this" for i in range(10)]
+    assert texts_of(spark, posts + rare) == want
