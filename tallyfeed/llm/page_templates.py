@@ -54,8 +54,9 @@ _BESIDE = re.compile(
     r"|cookies?|consent|notice|alert|comments?|replies|related|share|social|breadcrumbs?|newsletter|subscribe|popup|modal|dialog)"
     r"(?=$|[>. _-])"
 )
-# Elements that are beside the text whatever they hold.
+# Elements, and names of elements, that are beside the text whatever they hold.
 _NEVER = {"head", "nav", "aside", "footer", "header", "dialog"}
+_TALK = re.compile(r"(?:^|\.)(?:comments?|replies)(?:[-_](?:list|section|area|thread|wrapper|container))?(?=$|\.)")
 
 
 def blocks(html: str | None) -> tuple[list[tuple[int, str, str]], list[tuple[int, str, int]]]:
@@ -107,15 +108,30 @@ def _mostly_text(found: list[tuple[int, str, int]]) -> bool:
 
 
 def main_blocks(regions: list[tuple[int, str, str]], found: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-    """The blocks of a page's articles if there are any, else of all its prose."""
-    in_main, beside = [False], [False]
-    for outer, tag, names in regions[1:]:
-        in_main.append(in_main[outer] or tag in ("article", "main"))
-        own = tag in _NEVER and not (tag == "header" and in_main[outer]) or bool(_BESIDE.search(f"{tag}.{names}"))
+    """The blocks of a page's articles if there are any, else of all its prose.
+
+    An element's name can set it apart only if it holds no more than half of the
+    page's prose. If that leaves no article, names of elements around articles
+    don't count either.
+    """
+    held = [0] * len(regions)
+    for region, text, linked in found:
+        held[region] += len(text) - linked
+    for i in range(len(regions) - 1, 0, -1):
+        held[regions[i][0]] += held[i]
+    in_main, never, beside, apart = [False], [False], [False], [False]
+    for i, (outer, tag, names) in enumerate(regions[1:], 1):
+        article, page = tag in ("article", "main"), tag in ("html", "body")
+        fixed = not page and (tag in _NEVER and not (tag == "header" and in_main[outer]) or bool(_TALK.search(names)))
+        own = fixed or not page and 2 * held[i] <= held[0] and bool(_BESIDE.search(f"{tag}.{names}"))
+        in_main.append(in_main[outer] or article)
+        never.append(never[outer] or fixed)
         beside.append(beside[outer] or own)
-    articles = [x for x in found if in_main[x[0]] and not beside[x[0]]]
-    if articles and _mostly_text(articles):
-        return articles
+        apart.append(own or never[outer] or (apart[outer] and not article))
+    for aside in (beside, apart):
+        articles = [x for x in found if in_main[x[0]] and not aside[x[0]]]
+        if articles and _mostly_text(articles):
+            return articles
     chars, links = Counter(), Counter()
     for region, text, linked in found:
         chars[region] += len(text)

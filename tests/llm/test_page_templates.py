@@ -68,3 +68,16 @@ def test_articles_with_names_of_their_own_and_rare_layouts(spark):
     rare = [f"{tagline}<section class=review><p>Review {i} has this</p><p>How we test</p></section>" for i in range(10)]
     want = [f"Post {i} has this text" for i in range(20)] + [f"Review {i} has this" for i in range(10)]
     assert texts_of(spark, posts + rare) == want
+
+
+def test_names_of_outer_elements_do_not_hide_the_text():
+    def text(html):
+        return [x[1] for x in P.main_blocks(*P.blocks(html))]
+
+    story, talk = "<div><p>A story that is long enough</p></div>", "<div id=comments>" + "<p>So true!</p>" * 9 + "</div>"
+    for outer in ("body class=has-sidebar", "body class='comments-open'", "form", "div class=has-sidebar"):
+        closing = f"</{outer.split()[0]}>"
+        assert text(f"<{outer}>{story}<div class=ad>Buy</div>{closing}") == ["A story that is long enough"]
+        assert text(f"<{outer}><article>Short</article>{closing}{talk}") == ["Short"]
+    assert text(f"<body>{story}{talk}") == ["A story that is long enough"]
+    assert text("<article>Story</article><div class=related><article>Other</article></div>") == ["Story"]
