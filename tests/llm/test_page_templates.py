@@ -81,3 +81,9 @@ def test_names_of_outer_elements_do_not_hide_the_text():
         assert text(f"<{outer}><article>Short</article>{closing}{talk}") == ["Short"]
     assert text(f"<body>{story}{talk}") == ["A story that is long enough"]
     assert text("<article>Story</article><div class=related><article>Other</article></div>") == ["Story"]
+
+
+def test_short_sections_beside_a_long_story_stay(spark):
+    parts = "<div class=h>Headline {0}</div><section>Lead {0}</section><div class=s>{1}</div><div>We write for you</div>"
+    found = texts_of(spark, [parts.format(i, f"Story {i} " * 200) for i in range(5)])
+    assert found == [f"Headline {i}\nLead {i}\n" + (f"Story {i} " * 200).strip() for i in range(5)]
