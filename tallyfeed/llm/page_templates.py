@@ -43,7 +43,7 @@ MOST_LINKS = 0.5
 _REGIONS = set("html head body main article section div nav header footer aside form table ul ol dl figure details dialog".split())
 _BLOCKS = _REGIONS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr address figcaption summary title option".split())
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|button|svg|iframe)\b.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?<=/)>|<(script|style|noscript|template|textarea|select|button|svg|iframe)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|[^<]+|<",
     re.S | re.I,
 )

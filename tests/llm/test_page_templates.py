@@ -87,3 +87,10 @@ def test_short_sections_beside_a_long_story_stay(spark):
     parts = "<div class=h>Headline {0}</div><section>Lead {0}</section><div class=s>{1}</div><div>We write for you</div>"
     found = texts_of(spark, [parts.format(i, f"Story {i} " * 200) for i in range(5)])
     assert found == [f"Headline {i}\nLead {i}\n" + (f"Story {i} " * 200).strip() for i in range(5)]
+
+
+def test_text_after_an_icon_stays():
+    for icon in ("<svg/>", "<svg class='i' viewBox=\"0 0 1 > 1\" />", "<svg><title>no</title><path d='M0'/></svg>"):
+        for more in ("", "<svg><path/></svg>"):
+            html = f"<article><p>One {icon}two</p><p>three</p>{more}</article>"
+            assert [x[1] for x in P.blocks(html)[1]] == ["One two", "three"]
