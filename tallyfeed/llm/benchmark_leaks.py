@@ -1,15 +1,16 @@
 """Documents that hold passages of an evaluation benchmark.
 
 Every item is compared with the stretches of a document that have the item's
-own length. Both are summed up in SimHash fingerprints of their five-word
+own length, or with the whole document if that is shorter. Both are summed up in SimHash fingerprints of their five-word
 shingles, and an index over the fingerprints' eight bytes finds the items that
 can lie within ``RADIUS`` bits: of so few differing bits, some byte must hold
 two or fewer. These candidates are then compared exactly, by the weighted
 Jaccard similarity of their shingles.
 
-A stretch of which fewer than eight ninths of the shingles occur in items of
-its length can't reach the similarity, whatever its fingerprint, so only the
-surroundings of such runs of known shingles are fingerprinted.
+A stretch of an item's length of which fewer than eight ninths of the shingles
+occur in items of that length can't reach the similarity, whatever its
+fingerprint, so only the surroundings of such runs of known shingles are
+fingerprinted. For shorter documents the share follows from both lengths.
 """
 
 from __future__ import annotations
@@ -76,10 +77,10 @@ def _within(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
 
 
-def _least_shared(size: int) -> int:
-    """Shingles that two texts of ``size`` shingles share at least where they
-    are similar enough."""
-    return math.ceil(2 * size * SIMILARITY / (1 + SIMILARITY) - 1e-9)
+def _least_shared(size: int, length: int) -> int:
+    """Shingles that texts of ``size`` and ``length`` shingles share at least
+    where they are similar enough."""
+    return math.ceil((size + length) * SIMILARITY / (1 + SIMILARITY) - 1e-9)
 
 
 class ItemIndex:
@@ -112,25 +113,25 @@ class ItemIndex:
         known = near[_within(hashes[near], self.known)] if len(near) else near
         best: dict[int, tuple[float, int]] = {}
         for size, same in self.by_size.items():
-            least = _least_shared(size)
+            length = min(size, len(hashes))
+            least = _least_shared(size, length)
             if len(known) < least:
                 continue
             near = known[_within(hashes[known], self.known_of[size])]
             if len(near) < least:
                 continue
-            begins = np.flatnonzero(near[least - 1:] - near[:len(near) - least + 1] < size)
+            begins = np.flatnonzero(near[least - 1:] - near[:len(near) - least + 1] < length)
             if not len(begins):
                 continue
             dense = np.unique((begins[:, None] + np.arange(least)).ravel())
-            for run in np.split(near[dense], np.flatnonzero(np.diff(near[dense]) > 2 * size) + 1):
-                first, last = max(0, run[0] - size + 1), min(len(hashes), run[-1] + size)
-                if last - first >= size:
-                    self._compare(hashes[first:last], int(first), size, same, best)
+            for run in np.split(near[dense], np.flatnonzero(np.diff(near[dense]) > 2 * length) + 1):
+                first, last = max(0, run[0] - length + 1), min(len(hashes), run[-1] + length)
+                self._compare(hashes[first:last], int(first), size, length, same, best)
         return [(item_id, *found) for item_id, found in sorted(best.items())]
 
-    def _compare(self, hashes, first, size, same, best) -> None:
+    def _compare(self, hashes, first, size, length, same, best) -> None:
         prints, balls = self.tables[size]
-        windows = _window_fingerprints(hashes, size)
+        windows = _window_fingerprints(hashes, length)
         candidates = np.zeros((len(windows), len(same)), bool)
         for place in range(8):
             candidates |= balls[place][windows[:, place]]
@@ -139,10 +140,10 @@ class ItemIndex:
             at = at[_BITS[windows[at] ^ prints[k]].sum(axis=1) <= RADIUS]
             item_id, own = same[k]
             shared = np.concatenate([[0], np.cumsum(_within(hashes, np.sort(own)))])
-            shared = shared[at + size] - shared[at]
+            shared = shared[at + length] - shared[at]
             bag = Counter(own.tolist())
-            for i in at[shared >= _least_shared(size)]:
-                similarity = weighted_similarity(bag, Counter(hashes[i:i + size].tolist()))
+            for i in at[shared >= _least_shared(size, length)]:
+                similarity = weighted_similarity(bag, Counter(hashes[i:i + length].tolist()))
                 if similarity >= SIMILARITY and similarity > best.get(item_id, (0.0, 0))[0]:
                     best[item_id] = (similarity, first + int(i))
 

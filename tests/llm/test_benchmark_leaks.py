@@ -10,7 +10,7 @@ def brute(text, items):
     found, hashes = {}, B.shingles(text).tolist()
     for item_id, item in items:
         own = B.shingles(item).tolist()
-        scores = [B.weighted_similarity(Counter(own), Counter(hashes[i:i + len(own)])) for i in range(len(hashes) - len(own) + 1)]
+        scores = [B.weighted_similarity(Counter(own), Counter(hashes[i:i + len(own)])) for i in range(max(1, len(hashes) - len(own) + 1))]
         if own and scores and max(scores) >= B.SIMILARITY:
             found[item_id] = round(max(scores), 9)
     return found
@@ -26,10 +26,13 @@ def test_planted_passages(spark):
         for k in range(i % 4):
             words[rng.randrange(len(words))] = "changed"
         docs.append((i, " ".join(say(50)) + ". " + ",  ".join(words).upper() + "! " + " ".join(say(50))))
+    # Documents that are shorter than the item they hold.
+    cut = [(200 + i, " ".join(item.split()[i % 3:-1 - i % 5])) for i, (_, item) in enumerate(items[:25])]
+    docs += cut
     frame = spark.createDataFrame([(*d, 1.0) for d in docs], "doc_id long, text string, similarity double")
     suite = spark.createDataFrame(items, "item_id long, text string")
     want = {(d, i): s for d, text in docs for i, s in brute(text, items).items()}
-    assert len(want) >= 8
+    assert len(want) >= 8 and sum(d >= 200 for d, _ in want) >= 8
     for most_chars in (B.BLOCK_CHARS, 500):
         rows = B.benchmark_leaks(frame, suite, most_chars=most_chars).collect()
         assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in rows} == want
