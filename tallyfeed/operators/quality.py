@@ -16,26 +16,32 @@ from pyspark.sql import functions as F
 from tallyfeed.functions.columns import is_known_channel
 
 
-def day_stats(result: DataFrame, check_channels: bool) -> DataFrame:
-    """Per day: ``row_count`` and ``has_known_channel`` of a feed result."""
+def day_stats(result: DataFrame, check_channels: bool, count_nulls: bool = False) -> DataFrame:
+    """Per day: ``row_count`` and ``has_known_channel`` of a feed result, and
+    with ``count_nulls`` also ``null_counts``, the nulls by column name."""
     if check_channels:
         string_cols = [c for c in ("channel", "txn_key") if c in result.columns]
         known = reduce(or_, [is_known_channel(c) for c in string_cols])
         known_agg = F.coalesce(F.bool_or(known), F.lit(False))
     else:
         known_agg = F.lit(True)
-    return result.groupBy("txn_date").agg(
-        F.count(F.lit(1)).alias("row_count"), known_agg.alias("has_known_channel")
-    )
+    measures = [F.count(F.lit(1)).alias("row_count"), known_agg.alias("has_known_channel")]
+    if count_nulls:
+        nulls = [x for c in result.columns for x in (F.lit(c), F.count_if(F.col(c).isNull()))]
+        measures.append(F.create_map(*nulls).alias("null_counts"))
+    return result.groupBy("txn_date").agg(*measures)
 
 
-def day_verdicts(days: DataFrame, result: DataFrame, check_channels: bool, min_rows: int = 1) -> DataFrame:
+def day_verdicts(
+    days: DataFrame, result: DataFrame, check_channels: bool, min_rows: int = 1, count_nulls: bool = False
+) -> DataFrame:
     """A verdict for every calendar day in ``days`` (column ``txn_date``):
     row_count, has_known_channel, passed and reason ('empty',
     'no_known_channel', 'too_few_rows' or NULL when passed). With the default
     ``min_rows`` of 1, result size alone never fails a day. Feeds without
-    channels (``check_channels`` false) have a NULL has_known_channel."""
-    stats = day_stats(result, check_channels)
+    channels (``check_channels`` false) have a NULL has_known_channel. With
+    ``count_nulls`` the last column is ``null_counts``, NULL for empty days."""
+    stats = day_stats(result, check_channels, count_nulls)
     joined = days.join(stats, "txn_date", "left")
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
     known = F.coalesce(F.col("has_known_channel"), F.lit(False))
@@ -51,6 +57,7 @@ def day_verdicts(days: DataFrame, result: DataFrame, check_channels: bool, min_r
         .when(~known, "no_known_channel")
         .when(rows < min_rows, "too_few_rows")
         .alias("reason"),
+        *(["null_counts"] if count_nulls else []),
     )
 
 

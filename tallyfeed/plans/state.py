@@ -3,9 +3,9 @@
 Bookmarks are header CSV files under ``<state>/bookmarks``, one folder per
 feed (named by the hex of the feed name, so any feed text round-trips
 exactly); moving a feed's bookmark rewrites that feed's folder only. The run
-history is an append-only Parquet table under ``<state>/run_history``, also
-one folder per feed. Feeds therefore never share a writer path and can run
-side by side.
+history and the record of each run's days are append-only Parquet tables under
+``<state>/run_history`` and ``<state>/run_days``, also one folder per feed.
+Feeds therefore never share a writer path and can run side by side.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tallyfeed.config import DEFAULT_RUN_DATE, FAILED, SUCCEEDED, UP_TO_DATE, as_date
 from tallyfeed.functions.columns import day_calendar
-from tallyfeed.schemas import BOOKMARKS, RUN_HISTORY
+from tallyfeed.schemas import BOOKMARKS, RUN_DAYS, RUN_HISTORY
 from tallyfeed.sources.daily_csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, restore_empty_strings
 from tallyfeed.sources.storage import HadoopFiles, new_work_dir
 from tallyfeed.sources.tables import Tables, conform
@@ -74,11 +74,23 @@ def summarize_run_history(history: DataFrame) -> DataFrame:
     )
 
 
+def _feed_name(feed: str) -> str:
+    """The hex of a feed's UTF-8 text, so that any feed name (spaces, case,
+    symbols) gives a safe, distinct file name and reads back exactly."""
+    return feed.encode("utf-8").hex().upper()
+
+
 def _feed_folder(root: str, feed: str) -> str:
-    """A feed's own folder under ``root``, named by the hex of its UTF-8 text
-    so that any feed name (spaces, case, symbols) maps to a safe, distinct
-    folder and reads back exactly."""
-    return f"{root}/feed_hex={feed.encode('utf-8').hex().upper()}"
+    """A feed's own folder under ``root``."""
+    return f"{root}/feed_hex={_feed_name(feed)}"
+
+
+def _read_by_feed(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """All rows of a table with one folder per feed; none if nothing is stored."""
+    if not HadoopFiles(spark).exists(path):
+        return spark.createDataFrame([], declared)
+    schema = T.StructType([*declared.fields, T.StructField("feed_hex", T.StringType(), True)])
+    return spark.read.schema(schema).parquet(path).select(*declared.fieldNames())
 
 
 class BookmarkStore:
@@ -115,8 +127,10 @@ class BookmarkStore:
         return current.unionByName(self._stored(self.path).join(current.select("feed"), "feed", "left_anti"))
 
     def latest(self, feed: str) -> dt.date | None:
-        row = self.read().where(F.col("feed") == feed).agg(F.max("last_date")).first()
-        return row[0] if row else None
+        """The feed's bookmark, from its own files alone."""
+        own = f"{self.current_path}/{_feed_name(feed)}.csv"
+        stored = own if HadoopFiles(self.spark).exists(own) else _feed_folder(self.path, feed)
+        return self._stored(stored).agg(F.max("last_date")).first()[0]
 
     def set(self, feed: str, day: dt.date | None) -> None:
         """Replace a feed's bookmark with one date. The new file is written
@@ -125,8 +139,7 @@ class BookmarkStore:
         files, aside = HadoopFiles(self.spark), f"{self.path}_staging/{uuid.uuid4().hex}"
         row = self.spark.createDataFrame([(feed, day)], BOOKMARKS).coalesce(1)
         row.write.options(**CSV_WRITE_OPTIONS).csv(aside)
-        name = feed.encode("utf-8").hex().upper()
-        files.replace(files.list_files(aside, ".csv")[0], f"{self.current_path}/{name}.csv")
+        files.replace(files.list_files(aside, ".csv")[0], f"{self.current_path}/{_feed_name(feed)}.csv")
         files.remove_own(aside)
 
 
@@ -174,8 +187,26 @@ class RunHistory:
         )
 
     def read(self) -> DataFrame:
-        schema = T.StructType([*RUN_HISTORY.fields, T.StructField("feed_hex", T.StringType(), True)])
-        return self.spark.read.schema(schema).parquet(self.path).select(*RUN_HISTORY.fieldNames())
+        return _read_by_feed(self.spark, self.path, RUN_HISTORY)
+
+
+class RunDays:
+    """Append-only record of what each run found, under ``<state_dir>/run_days``:
+    one row per run, feed and pending day, and one without a day where a feed
+    broke off before its pending days were known."""
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.path = f"{state_dir.rstrip('/')}/run_days"
+
+    def append(self, feed: str, rows: list[tuple]) -> None:
+        """Add a feed's rows (see :data:`~tallyfeed.schemas.RUN_DAYS`) in one file."""
+        if rows:
+            records = self.spark.createDataFrame(rows, RUN_DAYS).coalesce(1)
+            records.write.mode("append").parquet(_feed_folder(self.path, feed))
+
+    def read(self) -> DataFrame:
+        return _read_by_feed(self.spark, self.path, RUN_DAYS)
 
 
 def csv_state_roundtrip(spark: SparkSession, bookmarks: DataFrame, state_dir: str) -> DataFrame:

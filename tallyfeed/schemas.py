@@ -121,3 +121,26 @@ RUN_SUMMARY = _struct(
     ("last_date", DATE),
 )
 
+# What a run found for each pending day of a feed; ``null_counts`` maps result
+# columns to their nulls, and ``error`` is what broke the feed off, if anything.
+RUN_DAYS = _struct(
+    ("run_id", STR),
+    ("run_date", DATE),
+    ("run_time", STR),
+    ("feed", STR),
+    ("txn_date", DATE),
+    ("status", STR),
+    ("row_count", LONG),
+    ("null_cells", LONG),
+    ("reason", STR),
+    ("null_counts", T.MapType(STR, LONG)),
+    ("error", STR),
+)
+RUN_SERIES = _struct(
+    ("run_no", INT),
+    ("run_date", DATE),
+    ("feed", STR),
+    ("outcome", STR),
+    ("days_published", LONG),
+    ("last_date", DATE),
+)
