@@ -32,8 +32,11 @@ FAILED = "failed"
 UP_TO_DATE = "up_to_date"
 
 
-def as_date(value) -> dt.date:
-    """Accept a date, a datetime or an ISO ``yyyy-MM-dd`` string."""
+def as_date(value) -> dt.date | None:
+    """Accept a date, a datetime or an ISO ``yyyy-MM-dd`` string. None, the end
+    of a range without one, stays None."""
+    if value is None:
+        return None
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -6,7 +6,8 @@ that tie must be kept row by row, so the feeds test equality between
 columns. Those tests cannot reach the Parquet reader, so every feed also
 adds *literal* bounds on the raw columns from :func:`period_bounds`; Spark
 pushes them into the scan (and prunes partitions when the columns are
-partition columns), and they never change the result.
+partition columns), and they never change the result. A range whose end is None is open:
+every day from its start on belongs to it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyfeed.functions.columns import col
+from tallyfeed.functions.columns import col, date_from_parts
 
 
 def months_in_range(start: dt.date, end: dt.date) -> list[tuple[int, int, int, int]]:
@@ -36,7 +37,7 @@ def months_in_range(start: dt.date, end: dt.date) -> list[tuple[int, int, int, i
 
 def period_bounds(
     start: dt.date,
-    end: dt.date,
+    end: dt.date | None,
     year: Column | str,
     month: Column | str | None = None,
     day: Column | str | None = None,
@@ -45,8 +46,11 @@ def period_bounds(
 
     With only ``year`` it bounds the year; with ``month`` it lists the
     (year, month) pairs of the range; with ``day`` too it also bounds the day
-    within the first and last month. An empty range gives ``false``.
+    within the first and last month. An empty range gives ``false``, an open
+    one bounds the year alone.
     """
+    if end is None:
+        return col(year) >= start.year
     if start > end:
         return F.lit(False)
     if month is None:
@@ -60,23 +64,27 @@ def period_bounds(
     return reduce(or_, terms)
 
 
-def day_in_range(year, month, day, start: dt.date, end: dt.date) -> Column:
+def day_in_range(year, month, day, start: dt.date, end: dt.date | None) -> Column:
     """True exactly when the three parts form a real date within the range:
     the (year, month) pairs of the range are listed and the day is bounded by
     the month's own length (or the range ends), so month 13, day 0 and
     February 30 fail. Literal comparisons only, so the test is cheap and
-    reaches the Parquet reader when the parts are stored columns."""
+    reaches the Parquet reader when the parts are stored columns. In an open
+    range, whose months can't be listed, the date is put together instead."""
+    if end is None:
+        return period_bounds(start, None, year) & (date_from_parts(year, month, day) >= F.lit(start))
     return period_bounds(start, end, year, month, day)
 
 
-def int_key_bounds(key: Column | str, start: dt.date, end: dt.date) -> Column:
+def int_key_bounds(key: Column | str, start: dt.date, end: dt.date | None) -> Column:
     """Literal bounds on a numeric ``yyyyMMdd`` key."""
-    return col(key).between(int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d")))
+    last = int(end.strftime("%Y%m%d")) if end else 99991231
+    return col(key).between(int(start.strftime("%Y%m%d")), last)
 
 
-def text_key_bounds(key: Column | str, start: dt.date, end: dt.date) -> Column:
+def text_key_bounds(key: Column | str, start: dt.date, end: dt.date | None) -> Column:
     """Literal bounds on a text ``yyyyMMdd`` key (a superset of valid keys)."""
-    return col(key).between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d"))
+    return col(key).between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d") if end else "99991231")
 
 
 def in_range(d: Column | str, start: dt.date, end: dt.date) -> Column:

@@ -108,21 +108,28 @@ def _tagged_counts(rows: DataFrame, tag: str) -> DataFrame:
     ).select("txn_date", F.lit(tag).alias("channel"), "txn_key", "txn_count")
 
 
-def branch_daily(branch_txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Accepted customer operations (type 0 or 1) of one branch system, per day
-    and code, tagged ``SUC``."""
-    start, end = as_date(start), as_date(end)
+def branch_rows(branch_txn: DataFrame, start, end) -> DataFrame:
+    """Accepted customer operations (type 0 or 1) of one branch system, with
+    ``txn_date``."""
     b = conform(branch_txn, "branch_txn_a")
     accepted = F.col("txn_type").isin(0, 1) & (F.col("accept_code") == 1)
-    return _tagged_counts(_movement_rows(b, start, end, accepted), BRANCH_TAG)
+    return _movement_rows(b, as_date(start), as_date(end), accepted)
 
 
-def agent_daily(agent_txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Completed banking-agent operations (status 1) per day and code, tagged
-    ``CB``."""
-    start, end = as_date(start), as_date(end)
+def agent_rows(agent_txn: DataFrame, start, end) -> DataFrame:
+    """Completed banking-agent operations (status 1), with ``txn_date``."""
     a = conform(agent_txn, "agent_txn")
-    return _tagged_counts(_movement_rows(a, start, end, F.col("status") == 1), AGENT_TAG)
+    return _movement_rows(a, as_date(start), as_date(end), F.col("status") == 1)
+
+
+def branch_daily(branch_txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """One branch system's counted operations per day and code, tagged ``SUC``."""
+    return _tagged_counts(branch_rows(branch_txn, start, end), BRANCH_TAG)
+
+
+def agent_daily(agent_txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Completed banking-agent operations per day and code, tagged ``CB``."""
+    return _tagged_counts(agent_rows(agent_txn, start, end), AGENT_TAG)
 
 
 def physical_daily(

@@ -22,7 +22,14 @@ class SchemaMismatch(ValueError):
     """An input table lacks a declared column or stores it with another type."""
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a table is: its path, or ``catalog:`` with its name there."""
+    if tables_dir.startswith(CATALOG_PREFIX):
+        database = tables_dir[len(CATALOG_PREFIX):].strip(".")
+        return CATALOG_PREFIX + (f"{database}.{name}" if database else name)
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -52,17 +59,14 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields], *extra)
 
 
-CATALOG_PREFIX = "catalog:"
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table, checked against its declared column types when
     it has a declaration (other tables are read as stored)."""
-    if tables_dir.startswith(CATALOG_PREFIX):
-        database = tables_dir[len(CATALOG_PREFIX):].strip(".")
-        df = spark.table(f"{database}.{name}" if database else name)
+    path = table_path(tables_dir, name)
+    if path.startswith(CATALOG_PREFIX):
+        df = spark.table(path[len(CATALOG_PREFIX):])
     else:
-        df = spark.read.parquet(table_path(tables_dir, name))
+        df = spark.read.parquet(path)
     return conform(df, name) if name in INPUTS else df
 
 

@@ -21,7 +21,9 @@ example with a catch-up rewind) is the correction path.
 A stream cannot know that its input has ended, so the last open periods stay
 in state. For a bounded input read to the end, :meth:`DailyStream.finish`
 computes those periods in batch from the same rows (only rows after the last
-closed window are read) and stores them beside the streamed output.
+closed window are read) and stores them beside the streamed output. A
+:class:`MarkedStream` closes them in the stream itself: its end of input is a
+stored mark that the stream reads like a row of a much later period.
 """
 
 from __future__ import annotations
@@ -29,10 +31,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyfeed.sources.storage import HadoopFiles
 
@@ -83,12 +87,18 @@ class DailyStream:
     def _aggregate(self, rows: DataFrame, streaming: bool) -> DataFrame:
         if streaming:
             rows = rows.withWatermark(EVENT_TS, "0 seconds")
-        prepared = self.prepare(rows)
+        return self._grouped(self.prepare(rows))
+
+    def _grouped(self, prepared: DataFrame) -> DataFrame:
         grouped = prepared.groupBy(F.window(EVENT_TS, "1 day").alias("_w"), *self.keys).agg(*self.aggs)
         return grouped.select(F.col("_w.start").alias(WINDOW_START), *self.columns)
 
     def run(self) -> None:
         """Process everything available now, then stop (resumable)."""
+        self.start().awaitTermination()
+
+    def start(self) -> StreamingQuery:
+        """Like :meth:`run`, but without waiting for the end."""
         writer = (
             self._aggregate(self.read_rows(True), streaming=True)
             .writeStream.format("parquet")
@@ -97,7 +107,7 @@ class DailyStream:
             .outputMode("append")
             .trigger(availableNow=True)
         )
-        writer.start().awaitTermination()
+        return writer.start()
 
     def finish(self) -> None:
         """Close the periods still open after a bounded input was read to the
@@ -134,3 +144,58 @@ class DailyStream:
             if p is not None:
                 out = out.unionByName(p.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
         return out
+
+
+#: Event time of the end-of-input mark, later than that of any row.
+END_OF_INPUT = dt.datetime(9999, 1, 1)
+
+
+class MarkedStream(DailyStream):
+    """A daily aggregate whose last periods are closed by a stored mark.
+
+    Beside the table, the stream reads the folder ``end_of_input``. The mark
+    written there moves the watermark past every open period, so these leave
+    the state and reach the output table as all others do: once, and also if
+    the job stops before, while or after the mark is read. Rows that arrive
+    after the end has been declared are dropped."""
+
+    @property
+    def mark_path(self) -> str:
+        return f"{self.root.rstrip('/')}/end_of_input"
+
+    def _aggregate(self, rows: DataFrame, streaming: bool) -> DataFrame:
+        # The mark joins the rows behind their filters, which it would not pass.
+        # Its own group never closes.
+        HadoopFiles(self.spark).mkdirs(self.mark_path)
+        marks = self.spark.readStream.schema(f"{EVENT_TS} timestamp").parquet(self.mark_path)
+        marked = self.prepare(rows).unionByName(marks, allowMissingColumns=True)
+        return self._grouped(marked.withWatermark(EVENT_TS, "0 seconds"))
+
+    def finish(self) -> None:
+        """Declare the end of the input and emit the days still open."""
+        if not HadoopFiles(self.spark).list_files(self.mark_path, ".parquet"):
+            mark = self.spark.createDataFrame([(END_OF_INPUT,)], f"{EVENT_TS} timestamp").coalesce(1)
+            mark.write.mode("overwrite").parquet(self.mark_path)
+        self.run()
+
+
+@dataclass
+class StreamGroup:
+    """Streams over different tables with one result, each with its own
+    progress: none waits for another, and a table that is ahead closes no
+    period of the others."""
+
+    streams: list[DailyStream]
+
+    def run(self) -> None:
+        """Process everything available now in all tables, then stop."""
+        for query in [stream.start() for stream in self.streams]:
+            query.awaitTermination()
+
+    def finish(self) -> None:
+        """Once all tables have been read, declare the end of their input."""
+        for stream in self.streams:
+            stream.finish()
+
+    def result(self, schema: T.StructType) -> DataFrame:
+        return reduce(DataFrame.unionByName, [stream.result(schema) for stream in self.streams])

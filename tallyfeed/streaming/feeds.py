@@ -3,7 +3,8 @@
 Each function builds a :class:`~tallyfeed.streaming.daily.DailyStream` over
 table paths; ``run()`` processes what has arrived, ``finish()`` closes the
 last periods of a bounded input, ``result()`` reads the output table. The
-per-row rules are the batch feeds' own (:mod:`tallyfeed.plans.feeds`).
+per-row rules are the batch feeds' own (:mod:`tallyfeed.plans.feeds`). A stream
+counts the days from ``start`` on, up to ``end`` if it is given one.
 """
 
 from __future__ import annotations
@@ -12,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyfeed.config import AGENT_TAG, BRANCH_TAG, DEFAULT_END, DEFAULT_START, as_date
+from tallyfeed.config import AGENT_TAG, BRANCH_TAG, DEFAULT_END, DEFAULT_START
 from tallyfeed.functions.columns import date_from_parts, digital_txn_key, trim_spaces, wrapped_txn_key
-from tallyfeed.operators.filters import in_range, period_after
+from tallyfeed.operators.filters import period_after
 from tallyfeed.operators.skew import salted_inner_join
-from tallyfeed.plans.feeds import card_candidates, digital_rows, snapshot_rows
+from tallyfeed.plans.feeds import agent_rows, branch_rows, card_candidates, digital_rows, snapshot_rows
 from tallyfeed.schemas import CARD_FEED, CHANNEL_FEED, INPUTS
 from tallyfeed.sources.storage import HadoopFiles, new_work_dir
-from tallyfeed.sources.tables import Tables, conform, table_path
-from tallyfeed.streaming.daily import EVENT_TS, DailyStream, period_start_ts
+from tallyfeed.sources.tables import CATALOG_PREFIX, Tables, conform, table_path
+from tallyfeed.streaming.daily import EVENT_TS, DailyStream, MarkedStream, StreamGroup, period_start_ts
 from tallyfeed.streaming.verdicts import DayVerdictStream
 
 LATE_ARRIVALS = T.StructType(
@@ -37,6 +38,12 @@ def _reader(spark: SparkSession, path: str, name: str, max_files: int | None):
     stream watches a folder, so a single-file table is watched through its
     folder with a filter on the file name."""
 
+    def read_from_catalog(streaming: bool) -> DataFrame:
+        reader = spark.readStream if streaming else spark.read
+        if streaming and max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return conform(reader.table(path[len(CATALOG_PREFIX):]), name)
+
     def read(streaming: bool) -> DataFrame:
         if streaming:
             r = spark.readStream.schema(INPUTS[name])
@@ -49,11 +56,11 @@ def _reader(spark: SparkSession, path: str, name: str, max_files: int | None):
             return conform(r.parquet(folder), name)
         return conform(spark.read.schema(INPUTS[name]).parquet(path), name)
 
-    return read
+    return read_from_catalog if path.startswith(CATALOG_PREFIX) else read
 
 
 def digital_stream(
-    spark: SparkSession, digital_path: str, root: str, start=DEFAULT_START, end=DEFAULT_END, max_files=None
+    spark: SparkSession, digital_path: str, root: str, start=DEFAULT_START, end=None, max_files=None
 ) -> DailyStream:
     """The digital feed, closing a day when rows of a later ingestion day arrive."""
     read = _reader(spark, digital_path, "digital_txn", max_files)
@@ -81,63 +88,48 @@ def digital_stream(
     )
 
 
-def physical_stream(
-    spark: SparkSession, branch_a_path: str, branch_b_path: str, agent_path: str, root: str,
-    start=DEFAULT_START, end=DEFAULT_END, max_files=None,
-) -> DailyStream:
-    """Branch and agent movements of three streams, kept apart by source (so
-    the two branch systems are never merged), closing a year's days when a
-    row loaded in a later year arrives."""
-    start, end = as_date(start), as_date(end)
-    sources = [
-        ("branch_txn_a", branch_a_path, BRANCH_TAG),
-        ("branch_txn_b", branch_b_path, BRANCH_TAG),
-        ("agent_txn", agent_path, AGENT_TAG),
-    ]
+def movement_stream(
+    spark: SparkSession, name: str, path: str, root: str, start=DEFAULT_START, end=None, max_files=None
+) -> MarkedStream:
+    """The physical feed's share of one movement table (``branch_txn_a``,
+    ``branch_txn_b`` or ``agent_txn``). Rows carry only the year they were
+    loaded in, so a year's days close when a row loaded in a later year
+    arrives, or when the input is declared ended."""
+    read = _reader(spark, path, name, max_files)
+    counted, tag = (agent_rows, AGENT_TAG) if name == "agent_txn" else (branch_rows, BRANCH_TAG)
 
     def rows(streaming: bool) -> DataFrame:
-        parts = []
-        for name, path, tag in sources:
-            t = _reader(spark, path, name, max_files)(streaming)
-            if tag == BRANCH_TAG:
-                accepted = F.col("txn_type").isin(0, 1) & (F.col("accept_code") == 1)
-            else:
-                accepted = F.col("status") == 1
-            parts.append(
-                t.select(
-                    F.lit(name).alias("source"),
-                    F.lit(tag).alias("channel"),
-                    "txn_year", "txn_month", "txn_day", "txn_code", "ingestion_year", "year",
-                    F.coalesce(accepted, F.lit(False)).alias("accepted"),
-                )
-            )
-        stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        return stacked.withColumn(EVENT_TS, period_start_ts(date_from_parts("ingestion_year", F.lit(1), F.lit(1))))
+        return read(streaming).withColumn(
+            EVENT_TS, period_start_ts(date_from_parts("ingestion_year", F.lit(1), F.lit(1)))
+        )
 
     def prepare(d: DataFrame) -> DataFrame:
-        tied = d.where(
-            F.col("accepted")
-            & (F.col("ingestion_year") == F.col("txn_year"))
-            & (F.col("year") == F.col("txn_year"))
-        ).withColumn("txn_date", date_from_parts("txn_year", "txn_month", "txn_day"))
-        key = F.when(F.col("channel") == BRANCH_TAG, wrapped_txn_key(BRANCH_TAG, "txn_code")).otherwise(
-            wrapped_txn_key(AGENT_TAG, "txn_code")
-        )
-        return tied.where(in_range("txn_date", start, end)).select(
-            EVENT_TS, "source", "txn_date", "channel", key.alias("txn_key")
+        return counted(d, start, end).select(
+            EVENT_TS, "txn_date", F.lit(tag).alias("channel"), wrapped_txn_key(tag, "txn_code").alias("txn_key")
         )
 
-    return DailyStream(
-        spark, rows, prepare, ["source", "txn_date", "channel", "txn_key"],
-        [F.count(F.lit(1)).alias("txn_count")],
-        ["source", "txn_date", "channel", "txn_key", "txn_count"], root, max_files,
-        lambda d: period_after(d, "ingestion_year"),
+    return MarkedStream(
+        spark, rows, prepare, ["txn_date", "txn_key"],
+        [F.max("channel").alias("channel"), F.count(F.lit(1)).alias("txn_count")],
+        ["txn_date", "channel", "txn_key", "txn_count"], root, max_files,
+    )
+
+
+def physical_stream(
+    spark: SparkSession, branch_a_path: str, branch_b_path: str, agent_path: str, root: str,
+    start=DEFAULT_START, end=None, max_files=None,
+) -> StreamGroup:
+    """The physical feed over its three movement tables, each a stream of its
+    own, so the two branch systems are never merged."""
+    paths = {"branch_txn_a": branch_a_path, "branch_txn_b": branch_b_path, "agent_txn": agent_path}
+    return StreamGroup(
+        [movement_stream(spark, name, path, f"{root.rstrip('/')}/{name}", start, end, max_files) for name, path in paths.items()]
     )
 
 
 def card_stream(
     spark: SparkSession, feed: str, card_path: str, merchant_snapshot: DataFrame, root: str,
-    start=DEFAULT_START, end=DEFAULT_END, max_files=None,
+    start=DEFAULT_START, end=None, max_files=None,
 ) -> DailyStream:
     """A card-not-present feed over streamed card rows joined to the register
     (a table), closing a processing month's days when rows of a later month
@@ -203,7 +195,7 @@ def late_arrivals_stream(spark: SparkSession, digital_path: str, root: str, max_
     )
 
 
-def _run_to_end(stream: DailyStream, schema: T.StructType) -> DataFrame:
+def _run_to_end(stream: DailyStream | StreamGroup, schema: T.StructType) -> DataFrame:
     stream.run()
     stream.finish()
     return stream.result(schema)
@@ -214,7 +206,7 @@ def _run_to_end(stream: DailyStream, schema: T.StructType) -> DataFrame:
 
 def run_stream_digital_daily(spark, tables_dir):
     root = new_work_dir(spark, "stream-digital")
-    return _run_to_end(digital_stream(spark, table_path(tables_dir, "digital_txn"), root), CHANNEL_FEED)
+    return _run_to_end(digital_stream(spark, table_path(tables_dir, "digital_txn"), root, end=DEFAULT_END), CHANNEL_FEED)
 
 
 def run_stream_physical_daily(spark, tables_dir):
@@ -225,6 +217,7 @@ def run_stream_physical_daily(spark, tables_dir):
         table_path(tables_dir, "branch_txn_b"),
         table_path(tables_dir, "agent_txn"),
         root,
+        end=DEFAULT_END,
     )
     return _run_to_end(stream, CHANNEL_FEED)
 
@@ -232,14 +225,14 @@ def run_stream_physical_daily(spark, tables_dir):
 def run_stream_debit_cnp_daily(spark, tables_dir):
     root = new_work_dir(spark, "stream-debit")
     snapshot = Tables(spark, tables_dir).merchant_snapshot
-    stream = card_stream(spark, "debit_cnp", table_path(tables_dir, "debit_txn"), snapshot, root)
+    stream = card_stream(spark, "debit_cnp", table_path(tables_dir, "debit_txn"), snapshot, root, end=DEFAULT_END)
     return _run_to_end(stream, CARD_FEED)
 
 
 def run_stream_credit_cnp_daily(spark, tables_dir):
     root = new_work_dir(spark, "stream-credit")
     snapshot = Tables(spark, tables_dir).merchant_snapshot
-    stream = card_stream(spark, "credit_cnp", table_path(tables_dir, "credit_txn"), snapshot, root)
+    stream = card_stream(spark, "credit_cnp", table_path(tables_dir, "credit_txn"), snapshot, root, end=DEFAULT_END)
     return _run_to_end(stream, CARD_FEED)
 
 
@@ -251,7 +244,7 @@ def run_stream_late_arrivals(spark, tables_dir):
 def run_stream_quality_gate(spark, tables_dir):
     """Verdicts of the digital stream's days, judged as each day closes."""
     root = new_work_dir(spark, "stream-verdicts")
-    stream = digital_stream(spark, table_path(tables_dir, "digital_txn"), root + "/feed")
+    stream = digital_stream(spark, table_path(tables_dir, "digital_txn"), root + "/feed", end=DEFAULT_END)
     judge = DayVerdictStream(spark, stream, root + "/verdicts")
     stream.run()
     judge.run()
