@@ -11,6 +11,8 @@ calendar, not by the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -163,8 +165,9 @@ def merchant_history(merchant_snapshot: DataFrame) -> DataFrame:
     return _islands(names.withColumn("valid_from", F.lit(None).cast("date")))
 
 
-def extend_merchant_history(history: DataFrame, new_snapshot: DataFrame) -> DataFrame:
-    """Extend a stored history with snapshots taken after its last day.
+def extend_merchant_history(history: DataFrame, new_snapshot: DataFrame, last_day: dt.date | None = None) -> DataFrame:
+    """Extend a stored history with snapshots taken after its last day, which
+    has to be given if ``history`` holds the open intervals alone.
 
     Closed intervals are kept as they are. Each open interval re-enters as
     one row on the old last day, keeping its ``valid_from``; together with
@@ -173,7 +176,7 @@ def extend_merchant_history(history: DataFrame, new_snapshot: DataFrame) -> Data
     names and new merchants open intervals. The result equals a build over
     all snapshots."""
     spark = history.sparkSession
-    last_old = history.agg(F.max("valid_to")).first()[0]
+    last_old = last_day or history.agg(F.max("valid_to")).first()[0]
     new_rows = register_rows(
         conform(new_snapshot, "merchant_snapshot").where(
             period_after(last_old, "ingestion_year", "ingestion_month", "ingestion_day")

@@ -1,16 +1,16 @@
 """Stored results: day-file publishing, merging recomputed days into a
 results table, the merchant history table and run-history appends.
 
-The results table is Parquet partitioned by ``txn_date``. Recomputed days
-replace their partitions with dynamic partition overwrite in one write job:
-every other day's files stay untouched, and a rerun writes the same files
-again. A redone day that now has no rows is overwritten with an empty file,
-so its old rows disappear as well.
+The results table is a :class:`~tallyfeed.sources.versions.VersionedTable` with
+one folder per day. Recomputed days take the place of the stored ones in one
+step, those that now have no rows included, and every other day's files stay
+untouched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,41 +25,40 @@ from tallyfeed.schemas import CHANNEL_FEED, RUN_HISTORY
 from tallyfeed.sources.daily_csv import publish_daily_csv, read_daily_csv
 from tallyfeed.sources.storage import cut_lineage, new_work_dir
 from tallyfeed.sources.tables import Tables
+from tallyfeed.sources.versions import VersionedTable
 
 
 class ResultsTable:
-    """A feed's results, partitioned by day, at ``path``."""
+    """A feed's results, one folder per day, at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, schema=CHANNEL_FEED):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
+        self.table = VersionedTable(spark, path, schema, "txn_date")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+        return self.table.read()
+
+    def days(self) -> set[dt.date]:
+        """The days that have rows."""
+        return {dt.date.fromisoformat(self.table.value_of(part)) for part in self.table.parts()}
 
     def create(self, rows: DataFrame) -> None:
-        rows.repartition("txn_date").write.mode("errorifexists").partitionBy("txn_date").parquet(self.path)
+        if self.table.exists():
+            raise FileExistsError(self.table.path)
+        self.table.commit(self.table.write(rows))
+
+    def replace(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
+        """Put ``rows``, all of these days, in the place of what is stored for
+        them. Days without new rows are left without any."""
+        gone = {day.isoformat() for day in days}
+        kept = [part for part in self.table.parts() if self.table.value_of(part) not in gone]
+        self.table.commit(kept + self.table.write(rows))
 
     def replace_days(self, recomputed: DataFrame, first, last) -> None:
         """Replace every stored day from ``first`` to ``last`` by the rows of
         ``recomputed`` for those days (rows outside the span are ignored)."""
         first, last = as_date(first), as_date(last)
         rows = recomputed.where(F.col("txn_date").between(F.lit(first), F.lit(last)))
-        (
-            rows.repartition("txn_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("txn_date")
-            .parquet(self.path)
-        )
-        present = {r[0] for r in rows.select("txn_date").distinct().collect()}
-        empty = self.spark.createDataFrame([], self.schema).drop("txn_date")
-        day = first
-        while day <= last:
-            if day not in present:
-                empty.write.mode("overwrite").parquet(f"{self.path}/txn_date={day.isoformat()}")
-            day += dt.timedelta(days=1)
+        self.replace(rows, [day for day in self.days() if first <= day <= last])
 
 
 def upsert_feed_results(
@@ -71,6 +70,41 @@ def upsert_feed_results(
     return table.read()
 
 
+REPLACED_DAYS = "txn_date date, old_rows long, new_rows long, old_count long, new_count long"
+
+
+def changed_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The days on which two feed results differ as multisets of rows: rows and
+    transactions of each. Equal rows are counted against each other over all
+    columns (nulls are equal), in one shuffle of the result rows."""
+    columns = fresh.columns
+    sided = stored.select(*columns, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        fresh.select(*columns, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    rows = sided.groupBy(*columns).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    days = rows.groupBy("txn_date").agg(
+        F.sum("old").alias("old_rows"),
+        F.sum("new").alias("new_rows"),
+        F.coalesce(F.sum(F.col("old") * F.col("txn_count")), F.lit(0)).cast("long").alias("old_count"),
+        F.coalesce(F.sum(F.col("new") * F.col("txn_count")), F.lit(0)).cast("long").alias("new_count"),
+        F.bool_or(F.col("old") != F.col("new")).alias("differs"),
+    )
+    return days.where("differs").drop("differs")
+
+
+def republish_changed_days(spark: SparkSession, table: ResultsTable, fresh: DataFrame, start, end) -> DataFrame:
+    """Compare the stored results from ``start`` to ``end`` with freshly
+    computed ones and replace the days that differ, in one step. Returns one
+    row per replaced day; where nothing differs, nothing is written."""
+    in_span = F.col("txn_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    fresh = cut_lineage(fresh.where(in_span))
+    found = changed_days(table.read().where(in_span), fresh).collect()
+    if found:
+        days = [r.txn_date for r in found]
+        table.replace(fresh.where(F.col("txn_date").isin(days)), days)
+    return spark.createDataFrame(found, REPLACED_DAYS)
+
+
 def publish_digital_csv(spark: SparkSession, tables: Tables, root: str, start=DEFAULT_START, end=DEFAULT_END):
     """Publish the digital feed as one CSV per day under ``root`` and read all
     the files back."""
@@ -92,53 +126,33 @@ HISTORY_SCHEMA = T.StructType(
 class MerchantHistoryTable:
     """The merchant name history stored at ``path``, split by ``is_current``.
 
-    Closed intervals never change, so later snapshots only append newly
-    closed intervals and rewrite the (smaller) set of open ones. The open set
-    is written last and marks what is committed: an extension that stops
-    after appending closed intervals is repeated from the committed state
-    (closed intervals ending after the last committed day are set aside), and
-    appends nothing twice."""
+    Closed intervals never change, so later snapshots add a version with the
+    newly closed intervals and all open ones, which takes the place of the open
+    ones before in one step. Closed intervals are neither read nor written
+    again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _part(self, current: bool) -> str:
-        return f"{self.path}/is_current={'true' if current else 'false'}"
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.path)
+        self.table = VersionedTable(spark, path, HISTORY_SCHEMA, "is_current")
 
     def create(self, merchant_snapshot: DataFrame) -> None:
-        built = merchant_history(merchant_snapshot)
-        built.write.mode("errorifexists").partitionBy("is_current").parquet(self.path)
+        if self.table.exists():
+            raise FileExistsError(self.table.path)
+        self.table.commit(self.table.write(merchant_history(merchant_snapshot)))
 
     def read(self) -> DataFrame:
-        """The history; where an interval is stored both open and closed (an
-        extension in progress), the closed copy wins."""
-        stored = self._stored()
-        closed = stored.where(~F.col("is_current"))
-        open_ = stored.where(F.col("is_current")).join(
-            closed.select("merchant_number", "valid_from"), ["merchant_number", "valid_from"], "left_anti"
-        )
-        return closed.unionByName(open_).select(*HISTORY_SCHEMA.fieldNames())
-
-    def _committed(self) -> DataFrame:
-        stored = self._stored()
-        open_ = stored.where(F.col("is_current"))
-        last = open_.agg(F.max("valid_to")).first()[0] or stored.agg(F.max("valid_to")).first()[0]
-        closed = stored.where(~F.col("is_current") & (F.col("valid_to") <= F.lit(last)))
-        return closed.unionByName(open_).select(*HISTORY_SCHEMA.fieldNames())
+        return self.table.read()
 
     def extend(self, new_snapshot: DataFrame) -> None:
-        """Merge snapshots taken after the last committed day into the table."""
-        extended = cut_lineage(extend_merchant_history(self._committed(), new_snapshot))
-        stored_closed = self._stored().where(~F.col("is_current")).select("merchant_number", "valid_from")
-        newly_closed = extended.where(~F.col("is_current")).join(
-            stored_closed, ["merchant_number", "valid_from"], "left_anti"
-        )
-        newly_closed.drop("is_current").write.mode("append").parquet(self._part(False))
-        extended.where(F.col("is_current")).drop("is_current").write.mode("overwrite").parquet(self._part(True))
+        """Merge snapshots taken after the last stored day into the table; a
+        snapshot merged before changes nothing."""
+        closed = [part for part in self.table.parts() if self.table.value_of(part) == "false"]
+        open_ = [part for part in self.table.parts() if part not in closed]
+        last_day = self.read().agg(F.max("valid_to")).first()[0]
+        if last_day is None:
+            self.table.commit(self.table.write(merchant_history(new_snapshot)))
+            return
+        extended = extend_merchant_history(self.table.read(open_), new_snapshot, last_day)
+        self.table.commit(closed + self.table.write(extended))
 
 
 def store_merchant_history(spark: SparkSession, tables: Tables, path: str) -> DataFrame:

@@ -59,6 +59,22 @@ class HadoopFiles:
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file."""
+        stream = self._fs(path).create(self._path(path), False)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        """The text of a small file."""
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def list_files(self, folder: str, suffix: str = "") -> list[str]:
         """Files (not folders) directly in ``folder`` whose names end with suffix."""
         fs = self._fs(folder)
