@@ -7,6 +7,8 @@ bounded by the calendar. Everything that touches raw rows is an aggregate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,42 +96,56 @@ def forecast_gate(volumes: DataFrame, weeks: int = 4, min_history: int = 2, floo
 
 
 def late_share_forecast(
-    digital_txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END, lookback_days: int = 14, target: float = 0.99
+    digital_txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END, lookback_days: int = 14, target: float = 0.99,
+    max_lag: int = 7,
 ) -> DataFrame:
-    """Per business day of successful digital rows: the observed share loaded
-    after the day, the lag by which ``target`` of its rows had arrived, and
-    forecasts of both from the previous ``lookback_days`` days (mean share,
-    greatest lag), i.e. how long to wait before a day is complete enough."""
+    """Per business day of successful digital rows: what share of them is
+    loaded after the day, and after how many days ``target`` of them are there;
+    both as observed in the end and as forecast when the day is over.
+
+    A forecast for day d uses what was loaded by d alone. For each lag up to
+    ``max_lag`` days, the last ``lookback_days`` days old enough to have
+    reached it tell by how much a day grows at that age; the growth of all ages
+    together gives the share still to come. Forecasts begin once there are days
+    of every age."""
     start, end = as_date(start), as_date(end)
     d = conform(digital_txn, "digital_txn").where(
         (F.col("response_code") == 0) & day_in_range("txn_year", "txn_month", "txn_day", start, end)
     )
     d = d.withColumn("txn_date", date_from_parts("txn_year", "txn_month", "txn_day"))
     lag = F.datediff(date_from_parts("ingestion_year", "ingestion_month", "ingestion_day"), F.col("txn_date"))
-    by_lag = d.groupBy("txn_date", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("n"))
-    w_day = Window.partitionBy("txn_date")
-    cum = by_lag.select(
-        "txn_date",
-        "lag_days",
-        "n",
-        F.sum("n").over(w_day).alias("rows_loaded"),
-        F.sum("n").over(w_day.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+    by_lag = d.groupBy("txn_date", F.greatest(lag, F.lit(0)).alias("lag")).agg(F.count(F.lit(1)).alias("n"))
+
+    grown = Window.partitionBy("txn_date").orderBy("lag")
+    observed = by_lag.withColumn("total", F.sum("n").over(Window.partitionBy("txn_date"))).withColumn("loaded", F.sum("n").over(grown))
+    per_day = observed.groupBy("txn_date").agg(
+        F.first("total").alias("rows_loaded"),
+        F.sum(F.when(F.col("lag") > 0, F.col("n")).otherwise(0)).alias("late_rows"),
+        F.min(F.when(F.col("loaded") >= F.col("total") * target, F.col("lag"))).alias("days_to_target"),
     )
-    per_day = cum.groupBy("txn_date").agg(
-        F.first("rows_loaded").alias("rows_loaded"),
-        F.sum(F.when(F.col("lag_days") > 0, F.col("n")).otherwise(0)).alias("late_rows"),
-        F.min(F.when(F.col("cum") >= F.col("rows_loaded") * target, F.col("lag_days"))).alias("days_to_target"),
+
+    ages = calendar(digital_txn.sparkSession, start, end).select("txn_date", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"))
+    aged = ages.join(by_lag, ["txn_date", "lag"], "left").withColumn("loaded", F.coalesce(F.sum("n").over(grown), F.lit(0)))
+    aged = aged.withColumn("before", F.lag("loaded").over(grown)).where("lag > 0")
+    recent = Window.partitionBy("lag").orderBy(F.unix_date("txn_date")).rangeBetween(1 - lookback_days, 0)
+    growth = F.ln(F.try_divide(F.sum("loaded").over(recent), F.sum("before").over(recent)))
+    # A day's rows of some lag are known that many days later.
+    known = aged.select(F.date_add("txn_date", F.col("lag")).alias("txn_date"), "lag", growth.alias("growth"))
+    onwards = Window.partitionBy("txn_date").orderBy("lag").rowsBetween(0, Window.unboundedFollowing)
+    waiting = F.when(F.sum("growth").over(onwards) > -math.log(target), F.col("lag")).otherwise(0)
+    all_ages = F.count("growth") == max_lag
+    forecasts = known.withColumn("waiting", waiting).groupBy("txn_date").agg(
+        F.when(all_ages, 1 - F.exp(-F.sum("growth"))).alias("forecast_late_share"),
+        F.when(all_ages, F.max("waiting")).alias("forecast_days_to_target"),
     )
-    past = Window.partitionBy(F.lit(1)).orderBy(F.unix_date("txn_date")).rangeBetween(-lookback_days, -1)
-    share = F.col("late_rows") / F.col("rows_loaded")
-    return per_day.select(
+    return per_day.join(forecasts, "txn_date", "left").select(
         "txn_date",
         "rows_loaded",
         "late_rows",
-        share.alias("late_share"),
+        (F.col("late_rows") / F.col("rows_loaded")).alias("late_share"),
         "days_to_target",
-        F.avg(share).over(past).alias("forecast_late_share"),
-        F.max("days_to_target").over(past).alias("forecast_days_to_target"),
+        "forecast_late_share",
+        "forecast_days_to_target",
     )
 
 
