@@ -7,10 +7,12 @@ so no single task ever holds all of a day's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfeed.config import DEFAULT_END, DEFAULT_START, KNOWN_CHANNELS, as_date
+from tallyfeed.config import AGENT_TAG, BRANCH_TAG, DEFAULT_END, DEFAULT_START, KNOWN_CHANNELS, as_date
 from tallyfeed.functions.columns import (
     daily_output_path,
     date_from_parts,
@@ -20,7 +22,7 @@ from tallyfeed.operators.calendar import calendar
 from tallyfeed.operators.dated_sql import dated_sql
 from tallyfeed.operators.filters import in_range, period_bounds
 from tallyfeed.operators.quality import day_verdicts
-from tallyfeed.plans.feeds import digital_daily, digital_rows, physical_daily
+from tallyfeed.plans.feeds import agent_rows, branch_rows, digital_daily, digital_rows, physical_daily
 from tallyfeed.sources.tables import Tables, conform
 
 
@@ -42,14 +44,46 @@ def _day_totals(result: DataFrame, name: str = "day_total") -> DataFrame:
     return result.groupBy("txn_date").agg(F.sum("txn_count").alias(name))
 
 
+def _channel_counts(rows: DataFrame, channel: Column) -> DataFrame:
+    """Rows per day and channel, without their keys."""
+    return rows.groupBy("txn_date", channel.alias("channel")).agg(F.count(F.lit(1)).alias("txn_count"))
+
+
+def channel_monthly_report(
+    digital_txn: DataFrame, branch_a: DataFrame, branch_b: DataFrame, agent: DataFrame, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    """Monthly transactions of the digital and the physical channels side by
+    side: each channel's share of its month, and its growth since the month
+    before (null where it has no row then)."""
+    daily = [
+        ("digital", _channel_counts(digital_rows(digital_txn, start, end).where(F.col("response_code") == 0), trim_spaces("channel"))),
+        ("physical", _channel_counts(branch_rows(branch_a, start, end), F.lit(BRANCH_TAG))),
+        ("physical", _channel_counts(branch_rows(branch_b, start, end), F.lit(BRANCH_TAG))),
+        ("physical", _channel_counts(agent_rows(agent, start, end), F.lit(AGENT_TAG))),
+    ]
+    stacked = reduce(DataFrame.unionByName, [counts.withColumn("channel_group", F.lit(group)) for group, counts in daily])
+    monthly = stacked.groupBy(F.trunc("txn_date", "month").alias("month"), "channel_group", "channel").agg(
+        F.sum("txn_count").alias("txn_count")
+    )
+    # One row per month and channel, so the windows stay small.
+    earlier = Window.partitionBy("channel_group", "channel").orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    reported = monthly.withColumn("previous_count", F.when(follows, F.lag("txn_count").over(earlier)))
+    return reported.select(
+        "month",
+        "channel_group",
+        "channel",
+        "txn_count",
+        (F.col("txn_count") / F.sum("txn_count").over(Window.partitionBy("month"))).alias("share"),
+        "previous_count",
+        (F.col("txn_count") / F.col("previous_count") - 1).alias("growth"),
+    )
+
+
 def digital_channel_mix(digital_txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Each channel's daily count of successful transactions and its share of
     the day's total."""
-    by_channel = (
-        digital_daily(digital_txn, start, end)
-        .groupBy("txn_date", "channel")
-        .agg(F.sum("txn_count").alias("txn_count"))
-    )
+    by_channel = _channel_counts(digital_rows(digital_txn, start, end).where(F.col("response_code") == 0), trim_spaces("channel"))
     return by_channel.join(_day_totals(by_channel), "txn_date").select(
         "txn_date", "channel", "txn_count", (F.col("txn_count") / F.col("day_total")).alias("share")
     )
@@ -259,6 +293,11 @@ def run_digital_response_rate(spark, tables_dir, start=DEFAULT_START, end=DEFAUL
     return digital_response_rate(Tables(spark, tables_dir).digital_txn, start, end)
 
 
+def run_channel_monthly_report(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END):
+    t = Tables(spark, tables_dir)
+    return channel_monthly_report(t.digital_txn, t.branch_txn_a, t.branch_txn_b, t.agent_txn, start, end)
+
+
 def run_digital_channel_mix(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END):
     return digital_channel_mix(Tables(spark, tables_dir).digital_txn, start, end)
 

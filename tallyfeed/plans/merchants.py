@@ -102,9 +102,11 @@ def snapshot_duplicate_codes(merchant_snapshot: DataFrame) -> DataFrame:
 def current_merchants(merchant_snapshot: DataFrame) -> DataFrame:
     """Every merchant of the latest snapshot with its name that day and the
     number of code spellings it has that day."""
-    names = daily_names(merchant_snapshot)
-    latest = register_rows(merchant_snapshot).agg(F.max("snap_date").alias("snap_date"))
-    return names.join(latest, "snap_date").select(
+    # One value, so that the scan below reads the latest snapshot alone.
+    latest = register_rows(merchant_snapshot).agg(F.max("snap_date")).first()[0]
+    parts = (latest.year, latest.month, latest.day) if latest else (None, None, None)
+    year, month, day = (F.col(f"ingestion_{part}") == value for part, value in zip(("year", "month", "day"), parts))
+    return daily_names(merchant_snapshot.where(year & month & day)).select(
         F.col("merchant_id").alias("merchant_number"), "merchant_name", "code_spellings"
     )
 

@@ -17,17 +17,32 @@ from tallyfeed.functions.columns import date_from_parts
 from tallyfeed.operators.calendar import calendar
 from tallyfeed.operators.filters import day_in_range
 from tallyfeed.plans.channel_reports import invalid_dates
-from tallyfeed.plans.feeds import feed_query
+from tallyfeed.plans.feeds import agent_rows, branch_rows, card_candidates, digital_rows, snapshot_rows
 from tallyfeed.sources.storage import new_work_dir
 from tallyfeed.sources.tables import Tables, conform
 
 
+def daily_totals(tables: Tables, feed: str, start, end) -> DataFrame:
+    """A feed's transactions per day, counted without its keys and names: only
+    one row per day and task is shuffled, for card feeds one per merchant."""
+    counted = F.count(F.lit(1)).alias("total")
+    if feed == "digital":
+        return digital_rows(tables.digital_txn, start, end).where(F.col("response_code") == 0).groupBy("txn_date").agg(counted)
+    if feed == "physical":
+        rows = [branch_rows(t, start, end).select("txn_date") for t in (tables.branch_txn_a, tables.branch_txn_b)]
+        return rows[0].unionAll(rows[1]).unionAll(agent_rows(tables.agent_txn, start, end).select("txn_date")).groupBy("txn_date").agg(counted)
+    purchases = card_candidates(tables.debit_txn if feed == "debit_cnp" else tables.credit_txn, feed, start, end)
+    register = snapshot_rows(tables.merchant_snapshot, start, end).withColumnRenamed("snap_date", "txn_date")
+    key = ["txn_date", "merchant_id"]
+    matched = purchases.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).join(register.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")), key)
+    return matched.groupBy("txn_date").agg(F.sum(F.col("n") * F.col("copies")).alias("total"))
+
+
 def daily_volumes(spark: SparkSession, tables: Tables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Sum of txn_count per feed and calendar day of the range (0 without rows)."""
     totals = None
     for feed in FEEDS:
-        t = feed_query(tables, feed, start, end).groupBy("txn_date").agg(F.sum("txn_count").alias("total"))
-        t = t.withColumn("feed", F.lit(feed))
+        t = daily_totals(tables, feed, start, end).withColumn("feed", F.lit(feed))
         totals = t if totals is None else totals.unionByName(t)
     grid = calendar(spark, start, end).select("txn_date", F.explode(F.array(*[F.lit(f) for f in FEEDS])).alias("feed"))
     return grid.join(totals, ["feed", "txn_date"], "left").select(
