@@ -211,11 +211,21 @@ def card_cnp_daily(
         .groupBy("txn_date", "merchant_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum"))
     )
-    register = (
+    return name_purchases(purchases, register_copies(merchant_snapshot, start, end))
+
+
+def register_copies(merchant_snapshot: DataFrame, start, end) -> DataFrame:
+    """How often each day's register lists a merchant under a name."""
+    return (
         snapshot_rows(merchant_snapshot, start, end)
         .groupBy(F.col("snap_date").alias("txn_date"), "merchant_id", "merchant_name")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
+
+
+def name_purchases(purchases: DataFrame, register: DataFrame) -> DataFrame:
+    """Purchases summed up per day and merchant (n, amount_sum), joined to that
+    day's register and summed up per merchant name."""
     matched = purchases.join(register, ["txn_date", "merchant_id"], "inner")
     return matched.groupBy("txn_date", "merchant_name").agg(
         F.sum(F.col("n") * F.col("copies")).alias("txn_count"),

@@ -9,6 +9,10 @@ counts the days from ``start`` on, up to ``end`` if it is given one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,11 +20,10 @@ from pyspark.sql import types as T
 from tallyfeed.config import AGENT_TAG, BRANCH_TAG, DEFAULT_END, DEFAULT_START
 from tallyfeed.functions.columns import date_from_parts, digital_txn_key, trim_spaces, wrapped_txn_key
 from tallyfeed.operators.filters import period_after
-from tallyfeed.operators.skew import salted_inner_join
-from tallyfeed.plans.feeds import agent_rows, branch_rows, card_candidates, digital_rows, snapshot_rows
+from tallyfeed.plans.feeds import agent_rows, branch_rows, card_candidates, digital_rows, name_purchases, register_copies
 from tallyfeed.schemas import CARD_FEED, CHANNEL_FEED, INPUTS
 from tallyfeed.sources.storage import HadoopFiles, new_work_dir
-from tallyfeed.sources.tables import CATALOG_PREFIX, Tables, conform, table_path
+from tallyfeed.sources.tables import CATALOG_PREFIX, conform, read_table, table_path
 from tallyfeed.streaming.daily import EVENT_TS, DailyStream, MarkedStream, StreamGroup, period_start_ts
 from tallyfeed.streaming.verdicts import DayVerdictStream
 
@@ -127,48 +130,73 @@ def physical_stream(
     )
 
 
+@dataclass
+class NamedPurchases:
+    """A card feed in two steps. ``purchases`` adds up each merchant's day in
+    its state and emits it once the processing month has closed. The second
+    step joins what was emitted to the register of just those days, which is
+    read then, so that late snapshots still count. Each batch has a folder of
+    its own, which a repeated batch replaces."""
+
+    purchases: MarkedStream
+    read_register: Callable[[], DataFrame]
+    root: str
+
+    def _name_closed_days(self) -> None:
+        spark = self.purchases.spark
+        if not HadoopFiles(spark).exists(self.purchases.output_path):
+            return
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            first, last = batch.agg(F.min("txn_date"), F.max("txn_date")).first()
+            if first is not None:
+                register = register_copies(self.read_register(), first, last)
+                name_purchases(batch, register).write.mode("overwrite").parquet(f"{self.root}/named/batch={batch_id}")
+
+        emitted = spark.readStream.schema("txn_date date, merchant_id long, n long, amount_sum decimal(28,2)")
+        query = emitted.parquet(self.purchases.output_path).writeStream.foreachBatch(write)
+        query = query.option("checkpointLocation", f"{self.root}/_named_checkpoint").trigger(availableNow=True)
+        query.start().awaitTermination()
+
+    def run(self) -> None:
+        self.purchases.run()
+        self._name_closed_days()
+
+    def finish(self) -> None:
+        self.purchases.finish()
+        self._name_closed_days()
+
+    def result(self, schema: T.StructType) -> DataFrame:
+        spark = self.purchases.spark
+        if not HadoopFiles(spark).exists(f"{self.root}/named"):
+            return spark.createDataFrame([], schema)
+        stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        return spark.read.schema(stored).parquet(f"{self.root}/named").select(*schema.fieldNames())
+
+
 def card_stream(
-    spark: SparkSession, feed: str, card_path: str, merchant_snapshot: DataFrame, root: str,
+    spark: SparkSession, feed: str, card_path: str, read_register: Callable[[], DataFrame], root: str,
     start=DEFAULT_START, end=None, max_files=None,
-) -> DailyStream:
-    """A card-not-present feed over streamed card rows joined to the register
-    (a table), closing a processing month's days when rows of a later month
-    arrive. Register duplicates multiply as in the batch feed. The join is
-    salted by transaction so a hot merchant is spread over tasks."""
+) -> NamedPurchases:
+    """A card-not-present feed over streamed card rows, closing a processing
+    month's days when purchases of a later month arrive or the input is declared
+    ended. Register duplicates multiply as in the batch feed."""
     name = "debit_txn" if feed == "debit_cnp" else "credit_txn"
     read = _reader(spark, card_path, name, max_files)
-    register = (
-        snapshot_rows(merchant_snapshot, start, end)
-        .groupBy(F.col("snap_date").alias("txn_date"), "merchant_id", "merchant_name")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
 
     def rows(streaming: bool) -> DataFrame:
         return read(streaming).withColumn(EVENT_TS, period_start_ts(date_from_parts("year", "month", F.lit(1))))
 
     def prepare(d: DataFrame) -> DataFrame:
-        cand = card_candidates(d, feed, start, end).where(F.col("merchant_id").isNotNull())
-        matched = salted_inner_join(
-            cand.select(EVENT_TS, "txn_id", "txn_date", "merchant_id", "amount"),
-            register, ["txn_date", "merchant_id"], salt_of=["txn_id"],
-        )
-        return matched.select(
-            EVENT_TS,
-            "txn_date",
-            "merchant_name",
-            "copies",
-            (F.col("amount") * F.col("copies").cast("decimal(18,0)")).alias("weighted_amount"),
-        )
+        purchases = card_candidates(d, feed, start, end).where(F.col("merchant_id").isNotNull())
+        return purchases.select(EVENT_TS, "txn_date", "merchant_id", "amount")
 
-    return DailyStream(
-        spark, rows, prepare, ["txn_date", "merchant_name"],
-        [
-            F.sum("copies").alias("txn_count"),
-            F.sum("weighted_amount").cast("decimal(28,2)").alias("total_amount"),
-        ],
-        ["txn_date", "merchant_name", "txn_count", "total_amount"], root, max_files,
-        lambda d: period_after(d, "year", "month"),
+    purchases = MarkedStream(
+        spark, rows, prepare, ["txn_date", "merchant_id"],
+        [F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount_sum")],
+        ["txn_date", "merchant_id", "n", "amount_sum"], f"{root.rstrip('/')}/purchases", max_files,
     )
+    return NamedPurchases(purchases, read_register, root.rstrip("/"))
 
 
 def late_arrivals_stream(spark: SparkSession, digital_path: str, root: str, max_files=None) -> DailyStream:
@@ -195,7 +223,7 @@ def late_arrivals_stream(spark: SparkSession, digital_path: str, root: str, max_
     )
 
 
-def _run_to_end(stream: DailyStream | StreamGroup, schema: T.StructType) -> DataFrame:
+def _run_to_end(stream: DailyStream | StreamGroup | NamedPurchases, schema: T.StructType) -> DataFrame:
     stream.run()
     stream.finish()
     return stream.result(schema)
@@ -224,15 +252,15 @@ def run_stream_physical_daily(spark, tables_dir):
 
 def run_stream_debit_cnp_daily(spark, tables_dir):
     root = new_work_dir(spark, "stream-debit")
-    snapshot = Tables(spark, tables_dir).merchant_snapshot
-    stream = card_stream(spark, "debit_cnp", table_path(tables_dir, "debit_txn"), snapshot, root, end=DEFAULT_END)
+    register = partial(read_table, spark, tables_dir, "merchant_snapshot")
+    stream = card_stream(spark, "debit_cnp", table_path(tables_dir, "debit_txn"), register, root, end=DEFAULT_END)
     return _run_to_end(stream, CARD_FEED)
 
 
 def run_stream_credit_cnp_daily(spark, tables_dir):
     root = new_work_dir(spark, "stream-credit")
-    snapshot = Tables(spark, tables_dir).merchant_snapshot
-    stream = card_stream(spark, "credit_cnp", table_path(tables_dir, "credit_txn"), snapshot, root, end=DEFAULT_END)
+    register = partial(read_table, spark, tables_dir, "merchant_snapshot")
+    stream = card_stream(spark, "credit_cnp", table_path(tables_dir, "credit_txn"), register, root, end=DEFAULT_END)
     return _run_to_end(stream, CARD_FEED)
 
 

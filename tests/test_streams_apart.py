@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfeed.plans import feeds
-from tallyfeed.schemas import CHANNEL_FEED
+from tallyfeed.schemas import CARD_FEED, CHANNEL_FEED
 from tallyfeed.sources.tables import Tables
 from tallyfeed.streaming.daily import MarkedStream
-from tallyfeed.streaming.feeds import digital_stream, movement_stream, physical_stream
+from tallyfeed.streaming.feeds import card_stream, digital_stream, movement_stream, physical_stream
 from tests.helpers import rows_of
 
 NAMES = ("branch_txn_a", "branch_txn_b", "agent_txn")
@@ -69,3 +69,25 @@ def test_a_table_of_the_catalog_as_a_stream(spark, sf0001, scratch):
     stream.finish()
     assert rows_of(stream.result(CHANNEL_FEED)) == rows_of(feeds.digital_daily(digital, end=dt.date(2024, 12, 31)))
     spark.sql("DROP TABLE streamed_digital")
+
+
+def test_card_days_are_named_by_snapshots_that_arrive_late(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    months = [tables.debit_txn.where(F.col("month") == m) for m in (12, 1, 2)]
+    register = {"rows": tables.merchant_snapshot.limit(0)}
+
+    def stream():
+        return card_stream(spark, "debit_cnp", f"{scratch}/debit", lambda: register["rows"], f"{scratch}/stream", max_files=1)
+
+    months[0].coalesce(1).write.parquet(f"{scratch}/debit")
+    stream().run()
+    assert stream().result(CARD_FEED).count() == 0
+    register["rows"] = tables.merchant_snapshot
+    for month in months[1:]:
+        month.coalesce(1).write.mode("append").parquet(f"{scratch}/debit")
+        stream().run()
+    assert {r[0] for r in stream().result(CARD_FEED).select(F.month("txn_date")).distinct().collect()} == {12, 1}
+    stream().finish()
+    stream().finish()
+    want = feeds.debit_cnp_daily(tables.debit_txn, tables.merchant_snapshot, end=dt.date(2024, 12, 31))
+    assert rows_of(stream().result(CARD_FEED)) == rows_of(want)
