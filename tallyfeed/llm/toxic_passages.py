@@ -84,21 +84,25 @@ def maximal_passages(scored: Iterable[tuple[int, float]], other: float) -> list[
     ``scored`` has the positions and scores of words above zero; every word
     between them scores ``other`` (0 or less).
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before it, total with it
+    # First, last, total before it, total with it, and the nearest earlier
+    # passage with a lower total before it. All between these two have a total
+    # at least as high as this one's, so later searches pass them over at once.
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for place, score in scored:
         left = total + other * (place - at)
         first, total, at = place, left + score, place + 1
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= left:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
             first, left = found[k][0], found[k][2]
             del found[k:]
-        found.append((first, place, left, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+            k -= 1
+        found.append((first, place, left, total, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def passages(words: list[str], model: PassageModel) -> list[tuple[int, int, float]]:

@@ -1,6 +1,7 @@
 """Passage search against all stretches, and accuracy on held-out documents."""
 
 import random
+import time
 
 from tallyfeed.llm import toxic_passages as T
 
@@ -28,6 +29,16 @@ def test_passages_are_the_maximal_ones():
         assert [(a, b, round(s, 6)) for a, b, s in found] == brute_passages(scores)
 
 
+def test_many_passages_take_time_in_proportion():
+    seconds = []
+    for size in (50_000, 200_000):
+        begin = time.perf_counter()
+        # Falling totals: each passage has all earlier ones to be passed over.
+        assert len(T.maximal_passages([(2 * i, 1.0) for i in range(size)], -1.5)) == size
+        seconds.append(time.perf_counter() - begin)
+    assert seconds[1] < 12 * seconds[0] + 0.5
+
+
 def test_small_tables(spark):
     # Invented insults and filler, made up for the test.
     rng = random.Random(1)
