@@ -114,29 +114,27 @@ def linked_fingerprints(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Pairs (a, b) of fingerprints whose links connect every two fingerprints
     at ``MAX_BITS`` or fewer differing bits.
 
-    ``prints`` has one row per distinct long ``fp``. Where more than ``crowd``
-    fingerprints share a half, links among these are found by
-    :func:`_links_by_way_of_balls`; every other pair is returned itself.
+    ``prints`` has one row per distinct long ``fp``. Where a half, or one that
+    differs from it in one bit, is shared by more than ``crowd`` fingerprints,
+    links among all of these are found by :func:`_links_by_way_of_balls`, and
+    they are never compared with each other. Every other pair is returned itself.
     """
     halves = F.array(
         F.struct(F.lit(0).alias("half"), F.shiftrightunsigned("fp", 32).alias("value")),
         F.struct(F.lit(1).alias("half"), F.col("fp").bitwiseAND(0xFFFFFFFF).alias("value")),
     )
     table = prints.select("fp", F.explode(halves).alias("key")).select("key.*", "fp")
-    crowded = saved(
-        table.groupBy("half", "value").count().where(F.col("count") > crowd).select("half", "value"), "crowded-halves"
-    )
-    table = table.join(crowded.withColumn("crowded", F.lit(True)), ["half", "value"], "left")
-    probes = _ball(
-        table.select("half", "value", F.col("fp").alias("a"), F.col("crowded").alias("a_crowded")), "value", 1, 32
-    )
+    crowds = table.groupBy("half", "value").count().where(F.col("count") > crowd).select("half", "value")
+    near_crowds = saved(_ball(crowds, "value", 1, 32).distinct(), "crowded-halves")
+    table = table.join(near_crowds.withColumn("crowded", F.lit(True)), ["half", "value"], "left")
+    probes = _ball(table.where("crowded is null").select("half", "value", F.col("fp").alias("a")), "value", 1, 32)
     pairs = (
         probes.join(table, ["half", "value"])
-        .where((F.col("a") < F.col("fp")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("fp"))) <= MAX_BITS))
-        .where(F.col("a_crowded").isNull() | F.col("crowded").isNull())
+        .where((F.col("a") < F.col("fp")) | (F.col("crowded") & (F.col("a") != F.col("fp"))))
+        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("fp"))) <= MAX_BITS)
         .select("a", F.col("fp").alias("b"))
     )
-    if crowded.isEmpty():
+    if near_crowds.isEmpty():
         return pairs
     return pairs.unionByName(_links_by_way_of_balls(table.where("crowded").select("fp").distinct()))
 

@@ -41,7 +41,7 @@ def test_fingerprints_follow_the_definition():
     assert [S.fingerprint(t) for t in texts] == [brute_fingerprint(t) for t in texts]
 
 
-@pytest.mark.parametrize("crowd", [2000, 1])
+@pytest.mark.parametrize("crowd", [2000, 3, 1])
 def test_links_connect_what_all_pairs_connect(spark, crowd):
     rng = random.Random(5)
     prints = set()
