@@ -36,12 +36,14 @@ N_BEST = 3
 MODEL_FILE = "piece_bpe_32k.model"
 
 _WORD = re.compile(r" *[^ ]+| +$")
-#: Words whose best readings a task remembers.
-_REMEMBERED = 200_000
+#: Words whose best readings a worker remembers, and their characters.
+_REMEMBERED, _CHARACTERS_REMEMBERED = 500_000, 10_000_000
 #: Bytes of the texts that are encoded together (or one longer text).
 _TOGETHER = 3_000_000
 #: Words read at once, and the longest that are read with others.
 _AT_ONCE, _LONGEST_AT_ONCE = 8192, 40
+#: Characters of longer words that are looked up together (or one longer word).
+_CHARACTERS_AT_ONCE = 200_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -98,40 +100,6 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(pieces, byte_ids, min(s for _, s in pieces.values()) - 1, max(map(len, pieces)), texts)
 
 
-def best_readings(word: str, vocabulary: Vocabulary, n: int) -> tuple[float, tuple[Reading, ...]]:
-    """The score of the best reading of ``word``, and the ``n`` best."""
-    get, longest = vocabulary.pieces.get, vocabulary.longest
-    best, arriving = [0.0], [()]
-    for end in range(1, len(word) + 1):
-        edges = []
-        for start in range(max(0, end - longest), end):
-            found = get(word[start:end])
-            if found:
-                edges.append((best[start] + found[1], start, (found[0],), found[1]))
-        if not edges or edges[-1][1] != end - 1:
-            raw = word[end - 1].encode("utf-8", "replace")
-            score = vocabulary.byte_score * len(raw)
-            edges.append((best[end - 1] + score, end - 1, tuple(vocabulary.byte_ids[b] for b in raw), score))
-        arriving.append(edges)
-        best.append(max(edges)[0])
-    # Of readings that score the same, the one nearest to the start goes first;
-    # else a long run of one character would open countless equal ones.
-    total, order, readings = best[-1], count(), []
-    queue = [(-round(total, 7), len(word), 0, 0.0, None)]
-    while queue and len(readings) < n:
-        estimate, at, _, done, rest = heappop(queue)
-        if not at:
-            ids = []
-            while rest:
-                ids.extend(rest[0])
-                rest = rest[1]
-            readings.append((total - done, tuple(ids)))
-            continue
-        for reach, start, ids, score in arriving[at]:
-            heappush(queue, (-round(reach + done, 7), start, next(order), done + score, (ids, rest)))
-    return total, tuple((max(0.0, loss), ids) for loss, ids in readings)
-
-
 class PieceTable:
     """Looks up many texts at once, by a hash: whether a piece starts with a
     text, and the id and score of the piece that equals it."""
@@ -180,10 +148,119 @@ class PieceTable:
             rows, hashed = rows[~hit], hashed[~hit]
         return tuple(map(np.concatenate, zip(*found)))
 
+    def edges(self, words: list[str], byte_score: float, longest: int) -> tuple[np.ndarray, ...]:
+        """Every piece in words that stand one after another, by its end: start,
+        end, id and score. A character without a piece has its negative code
+        for an id."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        stop = np.repeat(np.cumsum(lengths), lengths)
+        at, hashed = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        found = []
+        for size in range(1, longest + 1):
+            inside = at + size <= stop[at]
+            at = at[inside]
+            hashed = self.grown(hashed[inside], codes[at + size - 1].astype(np.uint64))
+            alive, ids, scores = self.find(hashed)
+            at, hashed, whole = at[alive], hashed[alive], ids >= 0
+            found.append((at[whole], at[whole] + size, ids[whole], scores[whole]))
+            if size == 1:
+                bare = np.setdiff1d(np.arange(len(codes)), at[whole])
+                code = codes[bare].astype(np.int64)
+                found.append((bare, bare + 1, -1 - code, byte_score * _utf8_size(code)))
+        starts, ends, ids, scores = map(np.concatenate, zip(*found))
+        order = np.lexsort((starts, ends))
+        return starts[order], ends[order], ids[order], scores[order]
+
+
+def _utf8_size(code: np.ndarray) -> np.ndarray:
+    return 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
+
+
+def _with_bytes(ids: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of words of these sizes, with the bytes of each character that
+    has no piece, and the words' sizes then."""
+    bare = ids < 0
+    if not bare.any():
+        return ids, sizes
+    codes, which = np.unique(-1 - ids[bare], return_inverse=True)
+    raw = [chr(c).encode("utf-8", "replace") for c in codes.tolist()]
+    room = np.ones(len(ids), np.int64)
+    room[bare] = np.array(list(map(len, raw)))[which]
+    spread = np.repeat(ids, room)
+    spread[np.repeat(bare, room)] = np.array(vocabulary.byte_ids)[np.frombuffer(b"".join([raw[i] for i in which.tolist()]), np.uint8)]
+    return spread, np.add.reduceat(room, np.cumsum(sizes) - sizes)
+
+
+def best_readings(words: list[str], vocabulary: Vocabulary, table: PieceTable, n: int) -> Iterator[tuple[float, tuple[Reading, ...]]]:
+    """For each word the score of the best reading, and the ``n`` best."""
+    begin = 0
+    together = table.edges(words, vocabulary.byte_score, vocabulary.longest)
+    bounds = np.searchsorted(together[1], np.cumsum([0, *map(len, words)]), side="right")
+    for i, word in enumerate(words):
+        starts, ends, ids, scores = (column[bounds[i]:bounds[i + 1]] for column in together)
+        yield _search(len(word), starts - begin, ends - begin, ids, scores, vocabulary, n)
+        begin += len(word)
+
+
+def _search(length: int, starts, ends, ids, scores, vocabulary: Vocabulary, n: int) -> tuple[float, tuple[Reading, ...]]:
+    best = [0.0] + [-math.inf] * length
+    for at in range(0, len(ends), _AT_ONCE):
+        part = slice(at, at + _AT_ONCE)
+        for start, end, score in zip(starts[part].tolist(), ends[part].tolist(), scores[part].tolist()):
+            if best[start] + score > best[end]:
+                best[end] = best[start] + score
+    arriving = np.searchsorted(ends, np.arange(length + 2))
+    # Of readings that score the same, the one nearest to the start goes first;
+    # else a long run of one character would open countless equal ones.
+    total, order, readings = best[-1], count(), []
+    queue = [(-round(total, 7), length, 0, 0.0, None)]
+    while queue and len(readings) < n:
+        estimate, at, _, done, rest = heappop(queue)
+        if not at:
+            found = []
+            while rest:
+                found.append(rest[0])
+                rest = rest[1]
+            if min(found) < 0:
+                found = _with_bytes(np.array(found), np.array([len(found)]), vocabulary)[0].tolist()
+            readings.append((total - done, tuple(found)))
+            continue
+        part = slice(arriving[at], arriving[at + 1])
+        for start, piece, score in zip(starts[part].tolist(), ids[part].tolist(), scores[part].tolist()):
+            heappush(queue, (-round(best[start] + score + done, 7), start, next(order), done + score, (piece, rest)))
+    return total, tuple((max(0.0, loss), ids) for loss, ids in readings)
 
-def viterbi(words: list[str], vocabulary: Vocabulary, table: PieceTable) -> list[tuple[float, tuple[int, ...], float]]:
-    """For words of one length: the score of the best reading, its ids, and the
-    loss of the second best (infinite where there is none)."""
+
+@dataclass(frozen=True)
+class Words:
+    """The best readings of many words: ``scores``, ``second`` (the loss of the
+    second best, infinite where there is none), and the pieces, of which word i
+    has ``sizes[i]`` in ``ids`` from ``firsts[i]`` on."""
+
+    scores: np.ndarray
+    second: np.ndarray
+    sizes: np.ndarray
+    ids: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, scores, second, sizes, ids) -> Words:
+        sizes = np.asarray(sizes, np.int64)
+        return cls(np.asarray(scores, float), np.asarray(second, float), sizes, np.asarray(ids, np.int32), np.cumsum(sizes) - sizes)
+
+    @classmethod
+    def joined(cls, parts: list[Words]) -> Words:
+        return cls.of(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("scores", "second", "sizes", "ids")))
+
+
+def _places(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places first, first + 1, ... of each stretch, one after another."""
+    return np.arange(sizes.sum()) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)
+
+
+def viterbi(words: list[str], vocabulary: Vocabulary, table: PieceTable) -> Words:
+    """The best readings of words of one length."""
     n, length = len(words), len(words[0])
     codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, length)
     codes = np.ascontiguousarray(codes.T).astype(np.uint64)
@@ -201,8 +278,7 @@ def viterbi(words: list[str], vocabulary: Vocabulary, table: PieceTable) -> list
             at, whole = rows, ids >= 0
             if end == start + 1:  # characters without a piece: bytes, marked by their negative code
                 code = codes[start].astype(np.int64)
-                size = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
-                all_ids, all_scores = -1 - code, vocabulary.byte_score * size
+                all_ids, all_scores = -1 - code, vocabulary.byte_score * _utf8_size(code)
                 all_ids[rows[whole]], all_scores[rows[whole]] = ids[whole], scores[whole]
                 at, ids, scores = row, all_ids, all_scores
             else:
@@ -228,17 +304,11 @@ def viterbi(words: list[str], vocabulary: Vocabulary, table: PieceTable) -> list
         through = scores + ahead[end][at]
         ahead[start][at] = np.maximum(ahead[start][at], through)
         second[at] = np.maximum(second[at], np.where(on_best[start, end][at], -np.inf, reach[start][at] + through))
-    unused = np.iinfo(np.int64).max
-    lists = [[i for i in ids if i != unused] for ids in np.array(steps[::-1]).T.tolist()]
-    for ids in lists:
-        if min(ids) < 0:
-            ids[:] = chain.from_iterable([i] if i >= 0 else _bytes_of(chr(-1 - i), vocabulary) for i in ids)
+    path = np.array(steps[::-1]).T
+    used = path != np.iinfo(np.int64).max
+    ids, sizes = _with_bytes(path[used], used.sum(axis=1), vocabulary)
     best = reach[length]
-    return list(zip(best.tolist(), map(tuple, lists), np.maximum(best - second, 0).tolist()))
-
-
-def _bytes_of(character: str, vocabulary: Vocabulary) -> list[int]:
-    return [vocabulary.byte_ids[b] for b in character.encode("utf-8", "replace")]
+    return Words.of(best, np.maximum(best - second, 0), sizes, ids)
 
 
 def _split(text: str) -> list[str]:
@@ -249,71 +319,123 @@ def _split(text: str) -> list[str]:
     return text.split(" ")
 
 
+@dataclass(frozen=True)
+class Encoded:
+    """Texts as pieces: those of text i are ``ids`` from ``offsets[i]`` to
+    ``offsets[i + 1]``. ``others`` holds each text's next best readings: a score
+    and the changes (first piece, pieces replaced, new ids)."""
+
+    offsets: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+    others: list[list]
+
+
 class Encoder:
     """Encodes texts and remembers the best readings of recent words."""
 
-    def __init__(self, vocabulary: Vocabulary, n: int, table: PieceTable | None = None):
-        self.vocabulary, self.n, self.table = vocabulary, n, table or PieceTable(vocabulary)
-        self.known: dict[str, tuple[float, tuple[int, ...], float]] = {}
+    def __init__(self, vocabulary: Vocabulary, n: int):
+        self.vocabulary, self.n, self.table = vocabulary, n, PieceTable(vocabulary)
+        self.piece_bytes = np.frombuffer(b"".join(vocabulary.texts), np.uint8)
+        self.piece_sizes = np.array(list(map(len, vocabulary.texts)), np.int64)
+        self.piece_firsts = np.cumsum(self.piece_sizes) - self.piece_sizes
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.words = Words.of([], [], [], [])
         self.searched: dict[str, tuple[Reading, ...]] = {}
+        self.characters = 0
 
     def _learn(self, texts: list[list[str]]) -> None:
         """Read the words that are not known yet."""
-        if len(self.known) > _REMEMBERED:
-            self.known, self.searched = {}, {}
+        if len(self.known) > _REMEMBERED or self.characters > _CHARACTERS_REMEMBERED:
+            self._forget()
         by_length: dict[int, list[str]] = {}
         for word in set(chain.from_iterable(texts)).difference(self.known):
-            by_length.setdefault(len(word), []).append(word)
+            by_length.setdefault(min(len(word), _LONGEST_AT_ONCE), []).append(word)
+        parts = [self.words]
         for length, words in by_length.items():
+            self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+            self.characters += sum(map(len, words))
             if length < _LONGEST_AT_ONCE:
                 for i in range(0, len(words), _AT_ONCE):
-                    part = words[i:i + _AT_ONCE]
-                    self.known.update(zip(part, viterbi([" " + w for w in part], self.vocabulary, self.table)))
+                    parts.append(viterbi([" " + w for w in words[i:i + _AT_ONCE]], self.vocabulary, self.table))
             else:
-                for word in words:
-                    score, readings = best_readings(" " + word, self.vocabulary, 2)
-                    self.known[word] = (score, readings[0][1], readings[1][0] if len(readings) > 1 else math.inf)
+                for score, readings in self._search(words, max(2, self.n)):
+                    second = readings[1][0] if len(readings) > 1 else math.inf
+                    parts.append(Words.of([score], [second], [len(readings[0][1])], readings[0][1]))
+        self.words = Words.joined(parts)
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], float, list]]:
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], float, list]]:
         """For each text the ids of the best reading, its score, and the next
-        best readings: each a score and the changes (first piece, pieces
-        replaced, new ids)."""
+        best readings."""
+        found = self.encode_together(texts)
+        for i, others in enumerate(found.others):
+            yield found.ids[found.offsets[i]:found.offsets[i + 1]].tolist(), float(found.scores[i]), others
+
+    def encode_together(self, texts: list[str | None]) -> Encoded:
         split = [_split(t) if t else [] for t in texts]
         self._learn(split)
-        return map(self._put_together, split)
-
-    def _readings(self, word: str) -> tuple[Reading, ...]:
-        if word not in self.searched:
-            self.searched[word] = best_readings(" " + word, self.vocabulary, self.n)[1]
-        return self.searched[word]
-
-    def _put_together(self, words: list[str]):
-        if not words:
-            return [], 0.0, []
-        scores, found, second = zip(*map(self.known.__getitem__, words))
-        ids, score = list(chain.from_iterable(found)), math.fsum(scores)
-        if self.n == 1:
-            return ids, score, []
-        # One change alone beats every reading that needs a costlier change, so
-        # the n best readings use only the n - 1 cheapest changes.
-        near = range(len(words))
-        if len(words) >= self.n:
-            near = np.argpartition(np.array(second), self.n - 2)[:self.n - 1].tolist()
-        readings = {i: self._readings(words[i]) for i in near}
+        counts = np.array(list(map(len, split)), np.int64)
+        ends = np.cumsum(counts)
+        rows = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        sizes, second = self.words.sizes[rows], self.words.second[rows]
+        ids = self.words.ids[_places(self.words.firsts[rows], sizes)]
+        scores = np.bincount(np.repeat(np.arange(len(texts)), counts), self.words.scores[rows], len(texts)).astype(float)
+        places = np.append(0, np.cumsum(sizes))
+        others: list[list] = [[] for _ in texts]
+        if self.n > 1:
+            # One change alone beats every reading that needs a costlier change,
+            # so the n best readings use only the n - 1 cheapest changes.
+            near = [
+                range(end - size, end) if size < self.n
+                else (end - size + np.argpartition(second[end - size:end], self.n - 2)[:self.n - 1]).tolist()
+                for size, end in zip(counts.tolist(), ends.tolist())
+            ]
+            word_at = list(chain.from_iterable(split))
+            new = {word_at[i] for i in chain.from_iterable(near)}.difference(self.searched)
+            for _ in self._search(list(new), self.n):
+                pass
+            for i, (at, begin) in enumerate(zip(near, places[ends - counts].tolist())):
+                others[i] = self._others({k: self.searched[word_at[k]] for k in at}, float(scores[i]), places, begin)
+        return Encoded(places[np.append(0, ends)], ids, scores, others)
+
+    def _search(self, words: list[str], n: int) -> Iterator[tuple[float, tuple[Reading, ...]]]:
+        """Search the lattices of words and remember their readings."""
+        ends = np.cumsum([len(word) + 1 for word in words])
+        for part in np.split(np.arange(len(words)), np.flatnonzero(np.diff(ends // _CHARACTERS_AT_ONCE)) + 1):
+            together = [" " + words[i] for i in part]
+            for i, found in zip(part, best_readings(together, self.vocabulary, self.table, n)):
+                self.searched[words[i]] = found[1][:self.n]
+                yield found
+
+    def _others(self, readings: dict[int, tuple[Reading, ...]], score: float, places: np.ndarray, begin: int) -> list:
+        """The next best readings of a text with this best score, by changes to
+        some of its words. Word i has the pieces from ``places[i]`` on, the text
+        those from ``begin`` on."""
         losses = [(r[0], i, k) for i, of in readings.items() for k, r in enumerate(of) if k]
         combined: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         for loss, i, k in nsmallest(self.n - 1, losses):
             more = [(so_far + loss, (*changes, (i, k))) for so_far, changes in combined if i not in dict(changes)]
             combined = nsmallest(self.n, combined + more)
-        at, place, last = {}, 0, 0
-        for i in sorted(near):
-            place += sum(map(len, found[last:i]))
-            at[i], last = place, i
-        others = [
-            (score - loss, [(at[i], len(found[i]), readings[i][k][1]) for i, k in sorted(changes)])
-            for loss, changes in combined[1:]
-        ]
-        return ids, score, others
+
+        def change(i: int, k: int) -> tuple[int, int, tuple[int, ...]]:
+            return int(places[i] - begin), int(places[i + 1] - places[i]), readings[i][k][1]
+
+        return [(score - loss, [change(i, k) for i, k in sorted(changes)]) for loss, changes in combined[1:]]
+
+    def decode_together(self, found: Encoded) -> pa.Array:
+        """The texts that the best readings stand for."""
+        firsts, sizes = self.piece_firsts[found.ids], self.piece_sizes[found.ids]
+        # The space in front of each text is no part of it.
+        begins = found.offsets[:-1][np.diff(found.offsets) > 0]
+        firsts[begins] += 1
+        sizes[begins] -= 1
+        ends = np.append(0, np.cumsum(sizes))[found.offsets].astype(np.int32)
+        data = self.piece_bytes[_places(firsts, sizes)]
+        text = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        return text.cast(pa.string())
 
 
 _CHANGE = pa.struct([("first", pa.int32()), ("replaced", pa.int32()), ("ids", pa.list_(pa.int32()))])
@@ -345,27 +467,28 @@ def encode(
     ``restore`` there is also ``text_back``, the text decoded from the best
     reading.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, PieceTable(vocabulary)))
+    # A worker keeps what it is sent, so words learned in one task are known in
+    # the next.
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary, n_best))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, table = shared.value
-        encoder = Encoder(words, n_best, table)
+        encoder = shared.value
         for batch in chain.from_iterable(map(_parts, batches)):
-            texts = batch[1].to_pylist()
-            found = [None if t is None else f for t, f in zip(texts, encoder.encode(texts))]
+            found = encoder.encode_together(batch[1].to_pylist())
+            missing = batch[1].is_null()
             others = [
-                f and [{"score": s, "changes": [dict(zip(("first", "replaced", "ids"), c)) for c in cs]} for s, cs in f[2]]
-                for f in found
+                [{"score": s, "changes": [dict(zip(("first", "replaced", "ids"), c)) for c in cs]} for s, cs in of]
+                for of in found.others
             ]
             columns = [
-                batch[0],
-                pa.array([f and f[0] for f in found], pa.list_(pa.int32())),
-                pa.array([f and f[1] for f in found], pa.float64()),
+                pa.ListArray.from_arrays(pa.array(found.offsets, pa.int32()), pa.array(found.ids)),
+                pa.array(found.scores),
                 pa.array(others, _OTHERS),
             ]
             if restore:
-                columns.append(pa.array([f and decode_ids(f[0], words.texts) for f in found], pa.string()))
-            yield pa.record_batch(columns, names)
+                columns.append(encoder.decode_together(found))
+            columns = [pc.if_else(missing, pa.scalar(None, c.type), c) for c in columns]
+            yield pa.record_batch([batch[0], *columns], names)
 
     names = ["id", "piece_ids", "score", "others", *["text_back"] * restore]
     id_type = docs.schema[id_col].dataType.simpleString()

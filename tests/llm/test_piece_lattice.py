@@ -58,3 +58,11 @@ def test_whole_table_round_trip(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     back = P.run_piece_encoding(spark, odd_dir).select("doc_id", "text_back")
     assert back.exceptAll(docs.select("doc_id", "text")).count() == 0 and back.count() == docs.count()
+
+
+def test_a_long_text_without_spaces():
+    text = "漢字かなthequickfox" * 25_000
+    encoder = P.Encoder(VOCABULARY, 3)
+    found = encoder.encode_together([text, None, text[-15:]])
+    assert encoder.decode_together(found).to_pylist() == [text, "", text[-15:]]
+    assert [len(o) for o in found.others] == [2, 0, 2]
