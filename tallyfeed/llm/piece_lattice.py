@@ -211,12 +211,14 @@ def _search(length: int, starts, ends, ids, scores, vocabulary: Vocabulary, n: i
             if best[start] + score > best[end]:
                 best[end] = best[start] + score
     arriving = np.searchsorted(ends, np.arange(length + 2))
-    # Of readings that score the same, the one nearest to the start goes first;
-    # else a long run of one character would open countless equal ones.
-    total, order, readings = best[-1], count(), []
-    queue = [(-round(total, 7), length, 0, 0.0, None)]
+    # What an edge loses against the best way to its end is nought, without any
+    # rounding, on the best reading. Of readings that lose the same, the one
+    # nearest to the start goes first; else a long run of one character would
+    # open countless equal ones.
+    order, readings = count(), []
+    queue = [(0.0, length, 0, 0.0, None)]
     while queue and len(readings) < n:
-        estimate, at, _, done, rest = heappop(queue)
+        _, at, _, lost, rest = heappop(queue)
         if not at:
             found = []
             while rest:
@@ -224,12 +226,13 @@ def _search(length: int, starts, ends, ids, scores, vocabulary: Vocabulary, n: i
                 rest = rest[1]
             if min(found) < 0:
                 found = _with_bytes(np.array(found), np.array([len(found)]), vocabulary)[0].tolist()
-            readings.append((total - done, tuple(found)))
+            readings.append((lost, tuple(found)))
             continue
         part = slice(arriving[at], arriving[at + 1])
         for start, piece, score in zip(starts[part].tolist(), ids[part].tolist(), scores[part].tolist()):
-            heappush(queue, (-round(best[start] + score + done, 7), start, next(order), done + score, (piece, rest)))
-    return total, tuple((max(0.0, loss), ids) for loss, ids in readings)
+            loss = lost + (best[at] - (best[start] + score))
+            heappush(queue, (round(loss, 7), start, next(order), loss, (piece, rest)))
+    return best[-1], tuple(readings)
 
 
 @dataclass(frozen=True)
