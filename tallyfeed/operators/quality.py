@@ -1,8 +1,7 @@
 """Per-day checks of a feed result and the publishable prefix.
 
-A digital or physical day passes when it has rows and some ``channel`` or
-``txn_key`` value is a known channel code; a card day passes when it has
-rows. A run publishes only the days before the first failing day.
+A digital or physical day passes when it has rows and some text in any column
+is a known channel code; a card day passes when it has rows. A run publishes only the days before the first failing day.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyfeed.functions.columns import is_known_channel
 
@@ -20,8 +20,8 @@ def day_stats(result: DataFrame, check_channels: bool, count_nulls: bool = False
     """Per day: ``row_count`` and ``has_known_channel`` of a feed result, and
     with ``count_nulls`` also ``null_counts``, the nulls by column name."""
     if check_channels:
-        string_cols = [c for c in ("channel", "txn_key") if c in result.columns]
-        known = reduce(or_, [is_known_channel(c) for c in string_cols])
+        texts = [f.name for f in result.schema.fields if isinstance(f.dataType, T.StringType)]
+        known = reduce(or_, [is_known_channel(c) for c in texts], F.lit(False))
         known_agg = F.coalesce(F.bool_or(known), F.lit(False))
     else:
         known_agg = F.lit(True)

@@ -29,10 +29,10 @@ from tallyfeed.sources.versions import VersionedTable
 
 
 class ResultsTable:
-    """A feed's results, one folder per day, at ``path``."""
+    """A feed's results at ``path``, one folder per day of column ``by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema=CHANNEL_FEED):
-        self.table = VersionedTable(spark, path, schema, "txn_date")
+    def __init__(self, spark: SparkSession, path: str, schema=CHANNEL_FEED, by: str = "txn_date"):
+        self.table = VersionedTable(spark, path, schema, by)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -57,7 +57,7 @@ class ResultsTable:
         """Replace every stored day from ``first`` to ``last`` by the rows of
         ``recomputed`` for those days (rows outside the span are ignored)."""
         first, last = as_date(first), as_date(last)
-        rows = recomputed.where(F.col("txn_date").between(F.lit(first), F.lit(last)))
+        rows = recomputed.where(F.col(self.table.by).between(F.lit(first), F.lit(last)))
         self.replace(rows, [day for day in self.days() if first <= day <= last])
 
 

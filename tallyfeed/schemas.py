@@ -103,6 +103,8 @@ CARD_FEED = _struct(
     ("txn_count", LONG),
     ("total_amount", DAILY_AMOUNT),
 )
+LATE_CORRECTIONS = _struct(("load_date", DATE), *((f.name, f.dataType) for f in CHANNEL_FEED.fields))
+PACKED_MONTHS = _struct(("feed", STR), ("month", DATE), ("day_files", LONG), ("row_count", LONG), ("txn_count", LONG))
 BOOKMARKS = INPUTS["feed_bookmarks"]
 RUN_HISTORY = INPUTS["feed_run_history"]
 RUN_EVENTS = _struct(

@@ -44,11 +44,14 @@ class VersionedTable:
         """The value of ``by`` that a folder holds, as text."""
         return part.rsplit(f"/{self.by}=", 1)[1]
 
-    def write(self, rows: DataFrame) -> list[str]:
+    def write(self, rows: DataFrame, sorted_by: tuple[str, ...] = ()) -> list[str]:
         """Write ``rows`` as a new version, which is no part of the table until
-        its folders are committed; returns them."""
+        its folders are committed; returns them. Each folder has one file."""
         version = f"version={uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).repartition(self.by).write.partitionBy(self.by).parquet(f"{self.path}/data/{version}")
+        dealt = rows.select(*self.schema.fieldNames()).repartition(self.by)
+        if sorted_by:
+            dealt = dealt.sortWithinPartitions(self.by, *sorted_by)
+        dealt.write.partitionBy(self.by).parquet(f"{self.path}/data/{version}")
         names = [folder.rstrip("/").rsplit("/", 1)[1] for folder in self.files.list_dirs(f"{self.path}/data/{version}")]
         return [f"{version}/{name}" for name in sorted(names) if name.startswith(f"{self.by}=")]
 
