@@ -9,6 +9,7 @@ the last day taken over, from where the catch-up jobs carry on.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,8 @@ def stored_results(spark: SparkSession, state: FeedState) -> DataFrame:
 
 
 def adopt_earlier_results(spark: SparkSession, earlier: str, state: FeedState) -> DataFrame:
-    """Take over all feeds; returns everything that is stored afterwards."""
-    for feed in FEEDS:
-        adopt_feed(spark, earlier, feed, state)
+    """Take over all feeds, side by side; returns everything that is stored
+    afterwards."""
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        list(pool.map(lambda feed: adopt_feed(spark, earlier, feed, state), FEEDS))
     return stored_results(spark, state)

@@ -35,17 +35,13 @@ def _digest(key: str, text: Column) -> Column:
     return F.sha2(F.concat(F.lit(key), F.sha2(F.concat(F.lit(key), text), 256)), 256)
 
 
-def _halves(number: Column) -> tuple[Column, Column]:
-    return F.shiftrightunsigned(number, 32), number.bitwiseAND(F.lit(LOW))
+def _mixed(half: Column, key: Column) -> Column:
+    """32 bits that depend on a half and the key."""
+    return F.conv(F.substring(F.sha2(F.concat(key, half.cast("string")), 256), 1, 8), 16, 10).cast("long")
 
 
-def _joined(left: Column, right: Column) -> Column:
-    return F.shiftleft(left, 32).bitwiseOR(right)
-
-
-def _mixed(half: Column, key: str, turn: int) -> Column:
-    digits = F.substring(_digest(f"{key}:{turn}:", half.cast("string")), 1, 8)
-    return F.conv(digits, 16, 10).cast("long")
+def _halves(left: Column, right: Column) -> Column:
+    return F.struct(left.alias("left"), right.alias("right"))
 
 
 def masked_number(number: Column, key: str) -> Column:
@@ -53,15 +49,24 @@ def masked_number(number: Column, key: str) -> Column:
 
     A Feistel network shuffles all integers; the one after the shuffled number
     is shuffled back. This is one to one, and leaves no number where it was."""
-    left, right = _halves(number)
-    for turn in range(ROUNDS):
-        left, right = right, left.bitwiseXOR(_mixed(right, key, turn))
-    # Adding one without overflow: the low half carries into the high one.
-    carry = F.when(right == LOW, 1).otherwise(0)
-    left, right = (left + carry).bitwiseAND(F.lit(LOW)), (right + 1).bitwiseAND(F.lit(LOW))
-    for turn in reversed(range(ROUNDS)):
-        left, right = right.bitwiseXOR(_mixed(left, key, turn)), left
-    return _joined(left, right)
+    keys = [F.lit(f"{key}:{turn}:") for turn in range(ROUNDS)]
+
+    def next_number(x: Column) -> Column:
+        carry = F.when(x["right"] == LOW, 1).otherwise(0)
+        return _halves((x["left"] + carry).bitwiseAND(F.lit(LOW)), (x["right"] + 1).bitwiseAND(F.lit(LOW)))
+
+    shuffled = F.aggregate(
+        F.array(*keys),
+        _halves(F.shiftrightunsigned(number, 32), number.bitwiseAND(F.lit(LOW))),
+        lambda x, k: _halves(x["right"], x["left"].bitwiseXOR(_mixed(x["right"], k))),
+        next_number,
+    )
+    return F.aggregate(
+        F.array(*reversed(keys)),
+        shuffled,
+        lambda x, k: _halves(x["right"].bitwiseXOR(_mixed(x["left"], k)), x["left"]),
+        lambda x: F.shiftleft(x["left"], 32).bitwiseOR(x["right"]),
+    )
 
 
 def masked_code(code: Column | str, secret: str) -> Column:

@@ -39,10 +39,10 @@ GROUP BY trim(channel), response_code
 """
 
 
-def rows_of_day(tables: Tables, statement: str, day: dt.date) -> DataFrame:
-    """What the statement returns for one day."""
-    names = {name for _, name, _, _ in Formatter().parse(statement) if name}
-    return dated_sql(tables.spark, statement, *day_parts(day), **{name: tables.read(name) for name in names})
+def rows_by_day(tables: Tables, statement: str, days: list[dt.date]) -> list[DataFrame]:
+    """What the statement returns for each day."""
+    frames = {name: tables.read(name) for name in {name for _, name, _, _ in Formatter().parse(statement) if name}}
+    return [dated_sql(tables.spark, statement, *day_parts(day), **frames) for day in days]
 
 
 def _checked(rows: DataFrame, days: list[dt.date], check_channels: bool) -> list[DayCheck]:
@@ -62,7 +62,7 @@ def _publish(
     tables: Tables, feed: str, statement: str, state: FeedState, days: list[dt.date], check_channels: bool, attempt: Attempt
 ) -> bool:
     """Publish these days up to the first that fails its check; true if none does."""
-    parts = [rows_of_day(tables, statement, day).withColumn(DAY, F.lit(day)) for day in days]
+    parts = [rows.withColumn(DAY, F.lit(day)) for day, rows in zip(days, rows_by_day(tables, statement, days))]
     rows = cut_lineage(reduce(DataFrame.union, parts))
     checks = _checked(rows, days, check_channels)
     rejected = next((check.txn_date for check in checks if not check.passed), None)
@@ -113,8 +113,8 @@ def catch_up_statement(
 
 def published_rows(tables: Tables, feed: str, statement: str, state: FeedState, days: list[dt.date]) -> DataFrame:
     """A feed's published days, read back with the column types of its statement."""
-    fields = rows_of_day(tables, statement, days[0] if days else DEFAULT_FIRST_DATE).schema.fields
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
+    rows = rows_by_day(tables, statement, [days[0] if days else DEFAULT_FIRST_DATE])[0]
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in rows.schema.fields])
     return read_daily_csv(tables.spark, state.output_dir, feed, schema, days)
 
 

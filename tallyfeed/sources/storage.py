@@ -48,11 +48,15 @@ class HadoopFiles:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
-        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        # Looking a class up by its name takes longer than most calls on it.
+        classes = self._jvm.org.apache.hadoop.fs
+        self._new_path, self._file_context, rename = classes.Path, classes.FileContext, classes.Options.Rename
+        self._overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+        self._overwrite[0] = rename.OVERWRITE
 
     def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
+        return self._new_path(path)
 
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self._conf)
@@ -106,12 +110,9 @@ class HadoopFiles:
     def replace(self, src: str, dst: str) -> None:
         """Move ``src`` to ``dst``, replacing a file already there in one
         rename (the previous version of a published file)."""
-        fc = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._path(dst).toUri(), self._conf)
-        self.mkdirs(self._path(dst).getParent().toString())
-        overwrite = self._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        options = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        options[0] = overwrite
-        fc.rename(self._path(src), self._path(dst), options)
+        target = self._path(dst)
+        self._fs(dst).mkdirs(target.getParent())
+        self._file_context.getFileContext(target.toUri(), self._conf).rename(self._path(src), target, self._overwrite)
 
     def remove_own(self, path: str) -> None:
         """Delete a folder this job created during the same run (a staging area)."""
