@@ -128,8 +128,10 @@ def linked_fingerprints(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     near_crowds = saved(_ball(crowds, "value", 1, 32).distinct(), "crowded-halves")
     table = table.join(near_crowds.withColumn("crowded", F.lit(True)), ["half", "value"], "left")
     probes = _ball(table.where("crowded is null").select("half", "value", F.col("fp").alias("a")), "value", 1, 32)
+    # Spark estimates the looked-up values at the size of the fingerprints they
+    # come from and might broadcast them all, so the join is told to shuffle.
     pairs = (
-        probes.join(table, ["half", "value"])
+        probes.hint("merge").join(table, ["half", "value"])
         .where((F.col("a") < F.col("fp")) | (F.col("crowded") & (F.col("a") != F.col("fp"))))
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("fp"))) <= MAX_BITS)
         .select("a", F.col("fp").alias("b"))

@@ -59,6 +59,14 @@ def test_links_connect_what_all_pairs_connect(spark, crowd):
     assert {k: found.get(k, k) for k in prints} == brute_groups(prints)
 
 
+def test_looked_up_values_are_never_broadcast(spark, capsys):
+    edges = S.linked_fingerprints(spark.createDataFrame([(1,), (3,), (1 << 40,)], "fp long").distinct())
+    assert {tuple(r) for r in edges.collect()} == {(1, 3), (1, 1 << 40), (3, 1 << 40)}
+    edges.explain()
+    compared = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "bit_count" in line]
+    assert compared and all("SortMergeJoin" in line for line in compared)
+
+
 def test_components_of_a_long_path_and_a_large_star(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(400, 499)]
