@@ -101,8 +101,10 @@ def _links_by_way_of_balls(prints: DataFrame) -> DataFrame:
     """
     centred = prints.select("fp", F.col("fp").alias("at"))
     near = _ball(centred, "at", 1, 64).groupBy("at").agg(F.min("fp").alias("near"))
+    # Both sides hold many times the rows that Spark expects: shuffle, not broadcast.
     return (
         _ball(centred, "at", 2, 64)
+        .hint("merge")
         .join(near, "at")
         .where(F.col("fp") != F.col("near"))
         .select(F.col("near").alias("a"), F.col("fp").alias("b"))

@@ -67,6 +67,14 @@ def test_looked_up_values_are_never_broadcast(spark, capsys):
     assert compared and all("SortMergeJoin" in line for line in compared)
 
 
+def test_surroundings_of_crowds_are_never_broadcast(spark, capsys):
+    links = S._links_by_way_of_balls(spark.createDataFrame([(1,), (3,), (1 << 40,)], "fp long").distinct())
+    assert {fp for r in links.collect() for fp in r} == {1, 3, 1 << 40}
+    links.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_components_of_a_long_path_and_a_large_star(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(400, 499)]
