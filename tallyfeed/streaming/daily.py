stream_physical_daily: count movements without sorting them

Symptom: The physical stream spent most of its time in sorting rows before it counted them.
Evidence: Its plan had 48 SortAggregate and 48 Sort nodes, because the channel, one constant text per table, was carried through the aggregation as a maximum; Spark can't hash aggregates over text.
Fix: Rows are counted by day and stored code, and channel and key text are written once for each counted group. The stream's state has other columns now, so a stream begun before this change has to start again in a new folder.
Effect: at 1 GB of input CPU 1899 -> 2050 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 84 -> 68 MB; at 6 GB of input CPU 2808 -> 2235 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 336 -> 68 MB; with hot keys, at 1 GB of input CPU 2202 -> 1874 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -67,7 +67,7 @@ class DailyStream:
     prepare: Callable[[DataFrame], DataFrame]
     keys: list[str]
     aggs: list[Column]
-    columns: list[str]
+    columns: list[str | Column]
     root: str
     max_files_per_trigger: int | None = None
     loaded_after: Callable[[dt.date], Column] | None = None

@@ -107,14 +107,15 @@ def movement_stream(
         )
 
     def prepare(d: DataFrame) -> DataFrame:
-        return counted(d, start, end).select(
-            EVENT_TS, "txn_date", F.lit(tag).alias("channel"), wrapped_txn_key(tag, "txn_code").alias("txn_key")
-        )
+        return counted(d, start, end).select(EVENT_TS, "txn_date", "txn_code")
 
+    # Channel and key follow from the table and the code, so they are written
+    # once for each group. An aggregate over text would sort all rows.
     return MarkedStream(
-        spark, rows, prepare, ["txn_date", "txn_key"],
-        [F.max("channel").alias("channel"), F.count(F.lit(1)).alias("txn_count")],
-        ["txn_date", "channel", "txn_key", "txn_count"], root, max_files,
+        spark, rows, prepare, ["txn_date", "txn_code"],
+        [F.count(F.lit(1)).alias("txn_count")],
+        ["txn_date", F.lit(tag).alias("channel"), wrapped_txn_key(tag, "txn_code").alias("txn_key"), "txn_count"],
+        root, max_files,
     )
 
 

@@ -60,6 +60,25 @@ def test_days_after_the_usual_span_are_counted(spark, scratch):
     assert rows_of(stream.result(CHANNEL_FEED)) == [(dt.date(2031, 2, 28), "CB", "CB5CB", 1)]
 
 
+def test_movements_are_counted_without_sorting_them(spark, scratch, capsys):
+    schema = "movement_id long, txn_year int, txn_month int, txn_day int, txn_code int, status int, ingestion_year int, year int"
+    day = (2024, 1, 5)
+    rows = [
+        (1, *day, 7, 1, 2024, 2024), (1, *day, 7, 1, 2024, 2024), (2, *day, None, 1, 2024, 2024),
+        (3, *day, None, 1, 2024, 2024), (4, *day, 8, None, 2024, 2024), (5, 2024, None, 5, 7, 1, 2024, 2024),
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/agent")
+    stream = movement_stream(spark, "agent_txn", f"{scratch}/agent", f"{scratch}/stream")
+    query = stream.start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    stream.finish()
+    counted = [(dt.date(2024, 1, 5), "CB", "CB7CB", 2), (dt.date(2024, 1, 5), "CB", None, 2)]
+    assert rows_of(stream.result(CHANNEL_FEED)) == counted
+
+
 def test_a_table_of_the_catalog_as_a_stream(spark, sf0001, scratch):
     digital = Tables(spark, sf0001).digital_txn
     digital.write.parquet(f"{scratch}/digital")
