op2_simhash_groups: look up close fingerprints from one side only

Symptom: Shuffled data grew faster than the documents, with the power 1.20.
Evidence: 244 of 285 MB shuffled were the 66 values at which each fingerprint looks for others. Spread over more partitions, these rows also compress worse: 10.6 bytes a row at 0.1 GB, 15.7 at 0.5 GB. Each close pair was found twice, once from either side.
Fix: Where two halves differ in a bit, only the one that has it set looks up the other. Fingerprints in crowds no longer take part in that join as targets; those at a crowd's edge look outwards instead. The groups are the same.
Effect: at 0.6 GB of input CPU 1041 -> 784 s, shuffle 0.46 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 204 -> 137 MB; at 6 GB of input CPU 4718 -> 3184 s, shuffle 4.75 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 68 -> 59 s, peak JVM execution memory of a task 238 -> 240 MB; with hot keys, at 0.6 GB of input CPU 895 -> 878 s, shuffle 0.37 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 204 -> 137 MB.

@@ -8,9 +8,10 @@ group.
 Links are found by multi-index hashing. The fingerprint is cut into two
 halves. Two fingerprints that differ in at most three bits differ in at most
 one bit in one of the halves, so it is enough to look up, for each half, the
-33 values of the Hamming ball of radius one around it, and to compare whole
-fingerprints with what the table holds there. Copies share a fingerprint and
-are looked up once.
+Hamming ball of radius one around it, and to compare whole fingerprints with
+what the table holds there. Of two halves that differ in a bit, only the one
+that has it set looks up the other, so a half looks up itself and as many
+values as it has bits set. Copies share a fingerprint and are looked up once.
 """
 
 from __future__ import annotations
@@ -112,6 +113,19 @@ def _links_by_way_of_balls(prints: DataFrame) -> DataFrame:
     )
 
 
+def _lookups(rows: DataFrame) -> DataFrame:
+    """The values of the Hamming ball of radius one at which each row (half,
+    value, fp, crowded) looks for others, with its fingerprint as ``a``.
+
+    A bit that differs is set on one side, so a row looks up lower values only
+    and is found from higher ones. Rows beside a crowd look up all values, since
+    no one looks for them.
+    """
+    ball = _ball(rows.withColumn("own", F.col("value")), "value", 1, 32)
+    looked_up = F.col("crowded").isNotNull() | (F.col("value") <= F.col("own"))
+    return ball.where(looked_up).select("half", "value", F.col("fp").alias("a"))
+
+
 def linked_fingerprints(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Pairs (a, b) of fingerprints whose links connect every two fingerprints
     at ``MAX_BITS`` or fewer differing bits.
@@ -119,28 +133,33 @@ def linked_fingerprints(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     ``prints`` has one row per distinct long ``fp``. Where a half, or one that
     differs from it in one bit, is shared by more than ``crowd`` fingerprints,
     links among all of these are found by :func:`_links_by_way_of_balls`, and
-    they are never compared with each other. Every other pair is returned itself.
+    they are never compared with each other. Every other pair is returned itself,
+    the smaller one as ``a``; pairs may come twice.
     """
     halves = F.array(
         F.struct(F.lit(0).alias("half"), F.shiftrightunsigned("fp", 32).alias("value")),
         F.struct(F.lit(1).alias("half"), F.col("fp").bitwiseAND(0xFFFFFFFF).alias("value")),
     )
     table = prints.select("fp", F.explode(halves).alias("key")).select("key.*", "fp")
-    crowds = table.groupBy("half", "value").count().where(F.col("count") > crowd).select("half", "value")
-    near_crowds = saved(_ball(crowds, "value", 1, 32).distinct(), "crowded-halves")
-    table = table.join(near_crowds.withColumn("crowded", F.lit(True)), ["half", "value"], "left")
-    probes = _ball(table.where("crowded is null").select("half", "value", F.col("fp").alias("a")), "value", 1, 32)
+    crowds = table.groupBy("half", "value").count().where(F.col("count") > crowd).select("half", F.col("value").alias("centre"))
+    around = _ball(crowds.withColumn("value", F.col("centre")), "value", 1, 32)
+    # True for a crowd's own half, false for the halves beside it.
+    crowded = F.max(F.col("value") == F.col("centre")).alias("crowded")
+    near_crowds = saved(around.groupBy("half", "value").agg(crowded), "crowded-halves")
+    table = table.join(near_crowds, ["half", "value"], "left")
+    # All halves around a crowd's own are crowded, so it has no one to look for.
+    probes = _lookups(table.where("crowded is null or not crowded"))
     # Spark estimates the looked-up values at the size of the fingerprints they
     # come from and might broadcast them all, so the join is told to shuffle.
     pairs = (
-        probes.hint("merge").join(table, ["half", "value"])
-        .where((F.col("a") < F.col("fp")) | (F.col("crowded") & (F.col("a") != F.col("fp"))))
+        probes.hint("merge").join(table.where("crowded is null").drop("crowded"), ["half", "value"])
+        .where(F.col("a") != F.col("fp"))
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("fp"))) <= MAX_BITS)
-        .select("a", F.col("fp").alias("b"))
+        .select(F.least("a", "fp").alias("a"), F.greatest("a", "fp").alias("b"))
     )
     if near_crowds.isEmpty():
         return pairs
-    return pairs.unionByName(_links_by_way_of_balls(table.where("crowded").select("fp").distinct()))
+    return pairs.unionByName(_links_by_way_of_balls(table.where("crowded is not null").select("fp").distinct()))
 
 
 def near_duplicate_groups(

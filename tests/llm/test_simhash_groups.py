@@ -59,6 +59,27 @@ def test_links_connect_what_all_pairs_connect(spark, crowd):
     assert {k: found.get(k, k) for k in prints} == brute_groups(prints)
 
 
+def test_halves_that_differ_in_a_bit_are_looked_up_from_one_side(spark):
+    rows = [(0, 0b1011, 1, None), (1, 0, 2, None), (1, 0b1, 3, False)]
+    found = S._lookups(spark.createDataFrame(rows, "half int, value long, fp long, crowded boolean")).collect()
+    values = {a: sorted(r.value for r in found if r.a == a) for a in (1, 2, 3)}
+    assert values[1] == [0b0011, 0b1001, 0b1010, 0b1011] and values[2] == [0]
+    assert len(values[3]) == 33  # beside a crowd
+
+
+def test_halves_beside_a_crowd_are_linked_to_those_further_off(spark):
+    crowd = [0b111 << 32 | 0b1111 << 3 * i for i in range(9)]
+    # One and two bits from the crowd's half, with bits added and taken away;
+    # each pair differs in one bit there and in two bits of the other half.
+    pairs = [(0b1111 << 32 | 0xF0F00000, 0b11111 << 32 | 0xF0F00003), (0b011 << 32 | 0x0FF00000, 0b001 << 32 | 0x0FF00003)]
+    prints = {p: p for p in [*crowd, *pairs[0], *pairs[1]]}
+    edges = S.linked_fingerprints(spark.createDataFrame([(p,) for p in prints], "fp long"), crowd=8)
+    found = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
+    groups = {p: found.get(p, p) for p in prints}
+    assert groups == brute_groups(prints)
+    assert all(groups[x] == groups[y] for x, y in pairs)
+
+
 def test_looked_up_values_are_never_broadcast(spark, capsys):
     edges = S.linked_fingerprints(spark.createDataFrame([(1,), (3,), (1 << 40,)], "fp long").distinct())
     assert {tuple(r) for r in edges.collect()} == {(1, 3), (1, 1 << 40), (3, 1 << 40)}
