@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,19 @@ from tallyfeed.sources.tables import read_table
 #: Kinds of spans, in the order in which those of one start are listed.
 ASSIGN, ACCESS, HEX, NOVEL = KINDS = ("assign", "access", "hex", "novel")
 
-_ASSIGN = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
-)
+_NAMED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_VALUE = r"[A-Za-z0-9+/_.=-]"
+_ASSIGN = re.compile(f"{_NAMED}({_VALUE}+)", re.ASCII | re.IGNORECASE)
 _LEAST_VALUE = 12
 # Matches start at the first place that they can, so a least length within the
 # pattern finds the same ones as a later test.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
-_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
+_HEX_NUMBER = r"[0-9a-f]{16,}"
+_HEX = re.compile(rf"(?<![0-9a-f]){_HEX_NUMBER}")
 
 #: Strings that may be new: not too short to tell, with letters and digits.
-_STRING = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}={0,2}")
+_LONG = r"[A-Za-z0-9+/_.-]{16,}"
+_STRING = re.compile(rf"(?<![A-Za-z0-9+/_.-]){_LONG}={{0,2}}")
 _LETTER, _DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 _SENSITIVE = re.compile(
     r"pass(?:word|wd|phrase|code)|pwd|secret|token|credential|bearer|authoriz|(?:api|access|private|account|encryption)[\x20_-]?key",
@@ -139,6 +142,18 @@ def _surroundings(text: str, block: int) -> str:
     return _STRING.sub(lambda m: "" if _DIGIT.search(m[0]) else m[0], around)
 
 
+def may_hold_secrets(texts: pa.Array) -> pa.BooleanArray:
+    """False for texts in which :meth:`Scanner.spans` can't find anything.
+
+    Most texts hold no secret. Arrow tells so for a whole column in a small part
+    of the time that ``re`` takes, but doesn't say where a match is.
+    """
+    formed = f"(?i:{_NAMED}){_VALUE}{{{_LEAST_VALUE}}}|{_ACCESS.pattern}|{_HEX_NUMBER}"
+    long = pc.match_substring_regex(texts, _LONG)
+    sensitive = pc.match_substring_regex(texts, f"(?i:{_SENSITIVE.pattern})")
+    return pc.or_(pc.match_substring_regex(texts, formed), pc.and_(long, sensitive)).fill_null(False)
+
+
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: list[str] | None = None) -> DataFrame:
     """One row per row of ``docs``: its id (as ``id_col``) and ``spans``, a list
     of kind, start and end (exclusive, in code points) by start.
@@ -158,7 +173,9 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[dict(zip(("kind", "start", "end"), s)) for s in scanner.spans(text.as_py() or "")] for text in batch.column(1)]
+            texts = batch.column(1)
+            spans = [scanner.spans(text.as_py()) if hold.as_py() else [] for text, hold in zip(texts, may_hold_secrets(texts))]
+            found = [[dict(zip(("kind", "start", "end"), s)) for s in of_text] for of_text in spans]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(span))], [id_col, "spans"])
 
     source = docs.select(F.col(id_col), F.col(text_col))

@@ -7,6 +7,8 @@ import random
 import re
 import string
 
+import pyarrow as pa
+
 from tallyfeed.llm import secret_spans as S
 
 WORDS = "documentation example config version release getUser library request handler table index filter window merchant".split()
@@ -37,6 +39,18 @@ def test_fixed_patterns_equal_their_plain_reading():
     assert hits > 500
 
 
+def test_only_texts_without_secrets_are_passed_over():
+    rng = random.Random(6)
+    pieces = ["token", "PassWord", "api_KEY", "Bearer", "AKIA", "a1b2c3d4", "0f", "Q7XQ7XQ7", "x.y-z/", " ", ": ", "=", '"', "\n", "\0", "é", "ſecret"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(6000)]
+    scanner = S.Scanner(WORDS)
+    found = [bool(scanner.spans(t)) for t in texts]
+    hold = S.may_hold_secrets(pa.array(texts)).to_pylist()
+    assert sum(found) > 500 and all(h for f, h in zip(found, hold) if f)
+    plain = [None, "", "The secret is out: no token of thanks.", "a_long_name_without_any_secret" * 3, "ABCDEF0123456789ABCDEF", "token=short"]
+    assert S.may_hold_secrets(pa.array(plain, pa.string())).to_pylist() == [False, False, False, True, False, False]
+
+
 def test_new_strings_are_told_from_known_ones():
     """Made-up secrets of no fixed form are found; names put together from
     common words, and strings far from any sensitive word, are not."""
